@@ -68,7 +68,8 @@ def parse_edge_lines(lines: DataFrame) -> Parsed:
 def parse_adjacency_lines(lines: DataFrame) -> Parsed:
     """``(line_id, line)`` -> rows ``(line_id, src, dst, weight)``, one per item.
 
-    ``v=`` with no items is a valid line that yields no edges. A line without
+    ``v=`` with no items is a valid line; it yields one row with null ``dst``
+    and ``weight`` so that its vertex is still known, and no edge. A line without
     ``=``, with an empty name, or with any malformed item is rejected whole.
     """
     line = F.col("line")
@@ -102,7 +103,7 @@ def parse_adjacency_lines(lines: DataFrame) -> Parsed:
         .alias("reason"),
     )
     parsed = _split(classified, ["line_id", "src", "_edges"])
-    rows = parsed.rows.select("line_id", "src", F.inline("_edges"))
+    rows = parsed.rows.select("line_id", "src", F.inline_outer("_edges"))
     return Parsed(rows, parsed.rejects)
 
 
