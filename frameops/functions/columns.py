@@ -57,17 +57,15 @@ def floor_div(x: Column, size: Column | int) -> Column:
 
 def _interleave_bits(v: Column) -> Column:
     """Spread the low 31 bits of ``v`` to the even bit positions."""
-    v = (v | F.shiftleft(v, 16)) & F.lit(0x0000FFFF0000FFFF)
-    v = (v | F.shiftleft(v, 8)) & F.lit(0x00FF00FF00FF00FF)
-    v = (v | F.shiftleft(v, 4)) & F.lit(0x0F0F0F0F0F0F0F0F)
-    v = (v | F.shiftleft(v, 2)) & F.lit(0x3333333333333333)
-    v = (v | F.shiftleft(v, 1)) & F.lit(0x5555555555555555)
+    for shift, mask in ((16, 0x0000FFFF0000FFFF), (8, 0x00FF00FF00FF00FF), (4, 0x0F0F0F0F0F0F0F0F),
+                        (2, 0x3333333333333333), (1, 0x5555555555555555)):
+        v = v.bitwiseOR(F.shiftleft(v, shift)).bitwiseAND(F.lit(mask))
     return v
 
 
 def morton_key(x: Column, y: Column) -> Column:
     """Z-order key of two non-negative coordinates below 2**31."""
-    return _interleave_bits(x) | F.shiftleft(_interleave_bits(y), 1)
+    return _interleave_bits(x).bitwiseOR(F.shiftleft(_interleave_bits(y), 1))
 
 
 def format_g(col: Column) -> Column:

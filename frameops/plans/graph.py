@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from frameops.operators import graph as G
+from frameops.plans.oracle_sql import is_int, trim_ws
 from frameops.session import run_folder
 from frameops.sources.lines import parse_adjacency_lines, parse_edge_lines
 from frameops.sources.tables import read_table
@@ -205,22 +206,14 @@ def shortest_distance_job(
 # ---------------------------------------------------------------- oracle SQL (DuckDB)
 
 
-def _trim(expr: str) -> str:
-    return f"regexp_replace({expr}, '^[ \\t\\n\\r\\f\\v]+|[ \\t\\n\\r\\f\\v]+$', '', 'g')"
-
-
-def _is_int(expr: str) -> str:
-    return f"(regexp_full_match({expr}, '[+-]?[0-9]+') AND TRY_CAST({expr} AS BIGINT) IS NOT NULL)"
-
-
 EDGES_CTE = f"""
 edge_fields AS (
-    SELECT line_id, string_split_regex({_trim('line')}, '[ \\t\\n\\r\\f\\v]+') AS f
-    FROM edge_lines WHERE line IS NOT NULL AND {_trim('line')} <> ''
+    SELECT line_id, string_split_regex({trim_ws('line')}, '[ \\t\\n\\r\\f\\v]+') AS f
+    FROM edge_lines WHERE line IS NOT NULL AND {trim_ws('line')} <> ''
 ),
 kept AS (
     SELECT line_id, CAST(f[1] AS BIGINT) AS u, CAST(f[2] AS BIGINT) AS v FROM edge_fields
-    WHERE len(f) >= 2 AND {_is_int('f[1]')} AND {_is_int('f[2]')}
+    WHERE len(f) >= 2 AND {is_int('f[1]')} AND {is_int('f[2]')}
 ),
 simple AS (SELECT DISTINCT least(u, v) AS lo, greatest(u, v) AS hi FROM kept),
 plain AS (SELECT lo, hi FROM simple WHERE lo <> hi),
@@ -268,11 +261,11 @@ FROM vertices v LEFT JOIN deg d USING (vertex) LEFT JOIN tcount t USING (vertex)
 ADJACENCY_CTE = f"""
 adj AS (
     SELECT line_id, line, strpos(line, '=') AS eq FROM adjacency_lines
-    WHERE line IS NOT NULL AND {_trim('line')} <> ''
+    WHERE line IS NOT NULL AND {trim_ws('line')} <> ''
 ),
 adj_items AS (
-    SELECT line_id, {_trim('substr(line, 1, eq - 1)')} AS src,
-           list_filter(list_transform(string_split(substr(line, eq + 1), ';'), lambda s: {_trim('s')}),
+    SELECT line_id, {trim_ws('substr(line, 1, eq - 1)')} AS src,
+           list_filter(list_transform(string_split(substr(line, eq + 1), ';'), lambda s: {trim_ws('s')}),
                        lambda s: s <> '') AS items
     FROM adj WHERE eq > 0
 ),
@@ -280,12 +273,12 @@ adj_kept AS (
     SELECT line_id, src, items FROM adj_items
     WHERE src <> '' AND coalesce(list_bool_and(list_transform(items, lambda it:
           len(string_split(it, ',')) = 2
-          AND {_trim("string_split(it, ',')[1]")} <> ''
-          AND {_is_int(_trim("string_split(it, ',')[2]"))})), true)
+          AND {trim_ws("string_split(it, ',')[1]")} <> ''
+          AND {is_int(trim_ws("string_split(it, ',')[2]"))})), true)
 ),
 adj_edges AS (
-    SELECT src, {_trim("string_split(it, ',')[1]")} AS dst,
-           CAST({_trim("string_split(it, ',')[2]")} AS BIGINT) AS weight
+    SELECT src, {trim_ws("string_split(it, ',')[1]")} AS dst,
+           CAST({trim_ws("string_split(it, ',')[2]")} AS BIGINT) AS weight
     FROM (SELECT src, unnest(items) AS it FROM adj_kept)
 ),
 wedges AS (SELECT src, dst, min(weight) AS w FROM adj_edges GROUP BY src, dst),
