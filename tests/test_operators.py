@@ -176,7 +176,8 @@ def test_neighbor_and_shared_cells(spark):
     assert cells.count() == 6
     shared = {(r.cx, r.cy): r.ids for r in S.shared_cells(pts, bounds=(2, 2)).collect()}
     assert shared == {(1, 0): [1, 2], (1, 1): [1, 2]}
-    assert S.neighbor_cells(pts, "von_neumann", bounds=(2, 2)).count() == 3
+    # (0,0) reaches (1,0) and (0,1); (2,0) reaches (1,0) and (2,1)
+    assert S.neighbor_cells(pts, "von_neumann", bounds=(2, 2)).count() == 4
 
 
 def test_stripes_split_coincident_points_by_id(spark):
