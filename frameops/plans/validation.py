@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from frameops.plans.oracle_sql import is_int, trim_ws
+from frameops.session import run_folder
 from frameops.sources.lines import (
     parse_adjacency_lines,
     parse_edge_lines,
@@ -22,7 +25,7 @@ PARSERS = {
 }
 
 
-def parse_error_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+def rejected_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``(source_table, line_id, reason)`` for every non-blank line a parser rejects."""
     report = None
     for name, parser in PARSERS.items():
@@ -35,7 +38,21 @@ def parse_error_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def write_parse_error_report(spark: SparkSession, tables_dir: str, path: str) -> None:
     """Write the rejected lines as a quarantine table partitioned by source table."""
-    parse_error_report(spark, tables_dir).write.mode("overwrite").partitionBy("source_table").parquet(path)
+    rejected_lines(spark, tables_dir).write.mode("overwrite").partitionBy("source_table").parquet(path)
+
+
+def parse_error_report(
+    spark: SparkSession, tables_dir: str, quarantine_dir: str | None = None
+) -> DataFrame:
+    """Write the quarantine table of rejected lines and return it as read back.
+
+    ``quarantine_dir`` defaults to a fresh run folder below the session's
+    checkpoint folder; the table is partitioned by ``source_table`` so each
+    input's bad lines can be inspected or reprocessed on their own.
+    """
+    path = quarantine_dir or os.path.join(run_folder(spark, "parse-errors"), "quarantine")
+    write_parse_error_report(spark, tables_dir, path)
+    return spark.read.parquet(path).select("source_table", "line_id", "reason")
 
 
 # DuckDB statement listing the rejected (source_table, line_id) keys; reasons are free text.
