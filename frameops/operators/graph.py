@@ -15,9 +15,11 @@ Scaling notes:
 * Shortest distances run frontier Bellman-Ford: each round joins only the
   vertices that improved in the previous round to their out-edges, keeps the
   least candidate per vertex (partial aggregation before the shuffle), and
-  compares it with the current distances. The edge table is hash-partitioned
-  by source once and reused every round; lineage is cut with reliable
-  checkpoints, so a lost executor only recomputes the current round.
+  merges it into the current distances. The edge table is hash-partitioned
+  by source once and reused every round, with the out-edges of hub vertices
+  salted over several partitions; lineage is cut by writing each round's
+  table to the shared checkpoint folder, so a lost executor only recomputes
+  the current round.
 * ``adjacency_lists`` builds one array per vertex whose length is its degree;
   ``symmetrize`` is the unbounded form of the same data.
 """
@@ -25,10 +27,10 @@ Scaling notes:
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from frameops.session import checkpoint_root, default_parallelism
+from frameops.session import default_parallelism, remove_folder, run_folder
 
 
 class NegativeCycleError(RuntimeError):
@@ -213,11 +215,40 @@ def named_vertices(rows: DataFrame) -> DataFrame:
     )
 
 
-def _merge_distances(dist: DataFrame, improved: DataFrame) -> DataFrame:
-    new = improved.select("source", "vertex", F.col("distance").alias("new"))
-    return dist.join(new, ["source", "vertex"], "full_outer").select(
-        "source", "vertex", F.coalesce("new", "distance").alias("distance")
+# A source vertex is split over several partitions once its out-edges exceed
+# this many times the average per partition.
+HOT_SOURCE_FACTOR = 4
+
+
+_STATE_SCHEMA = "source string, vertex string, distance bigint, changed boolean"
+
+
+def hot_source_fanout(edges: DataFrame, parts: int) -> dict[str, int]:
+    """Salt counts of the vertices whose out-edges are too many for one partition.
+
+    A vertex with more than ``m / (parts * HOT_SOURCE_FACTOR)`` out-edges gets
+    enough salts that none holds more than that share. Such vertices number
+    at most ``parts * HOT_SOURCE_FACTOR`` whatever the size of the graph, so
+    the result is small enough to keep on the driver and ship as a literal.
+    """
+    m = edges.count()
+    chunk = max(1, -(-m // (parts * HOT_SOURCE_FACTOR)))
+    hot = (
+        edges.groupBy("src")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .where(F.col("n") > F.lit(chunk))
+        .select("src", F.ceil(F.col("n") / F.lit(chunk)).cast("int").alias("fanout"))
+        .collect()
     )
+    return {r["src"]: r["fanout"] for r in hot}
+
+
+def _fanout_of(vertex: Column, fanout: dict) -> Column:
+    """Number of salts of ``vertex``: its entry in ``fanout``, else 1."""
+    if not fanout:
+        return F.lit(1)
+    table = F.create_map(*[F.lit(v) for kv in sorted(fanout.items()) for v in kv])
+    return F.coalesce(F.element_at(table, vertex), F.lit(1))
 
 
 def frontier_distances(
@@ -226,7 +257,6 @@ def frontier_distances(
     sources: list[str],
     rounds: int | None = None,
     max_rounds: int | None = None,
-    checkpoint_every: int = 1,
 ) -> DataFrame:
     """Least path weights from each source: ``(source, vertex, distance, active)``.
 
@@ -236,60 +266,71 @@ def frontier_distances(
     last round. Otherwise rounds run until nothing improves; a round beyond
     ``max_rounds`` (default: the number of vertices) that still improves
     proves a reachable negative cycle and raises ``NegativeCycleError``.
+
+    Each round joins only the vertices improved in the previous round to their
+    out-edges, keeps the least candidate per ``(source, vertex)`` (partially
+    aggregated before the shuffle) and merges it into the distance table in
+    one full outer join. The merged table, with a flag for the rows that
+    improved, is written below the session's checkpoint folder and read back:
+    that cuts the lineage, so a lost executor only repeats the current round,
+    and gives the next round true sizes for its join planning. Only the
+    previous round's table is kept.
     """
-    checkpoint_root(spark)
     names = sorted(set(sources))
     parts = default_parallelism(spark)
+    weighted = edges.select("src", "dst", F.col("weight").cast("bigint").alias("weight")).persist(
+        StorageLevel.MEMORY_AND_DISK
+    )
+    fanout = hot_source_fanout(weighted, parts)
     edges_p = (
-        edges.select("src", "dst", F.col("weight").cast("bigint").alias("weight"))
-        .repartition(parts, "src")
+        weighted.withColumn("salt", F.pmod(F.xxhash64("dst"), _fanout_of(F.col("src"), fanout)).cast("int"))
+        .repartition(parts, "src", "salt")
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
+    n_vertices = named_vertices(edges_p).count()
+    weighted.unpersist()
     if rounds is None and max_rounds is None:
-        max_rounds = max(
-            1, named_vertices(edges_p).count() + len(names)
-        )
-    seed = spark.createDataFrame([(s, s, 0) for s in names], "source string, vertex string, distance bigint")
-    dist = seed.repartition(parts, "source", "vertex").checkpoint()
-    frontier = dist
-    last_improved = None
+        max_rounds = max(1, n_vertices + len(names))
+    folder = run_folder(spark, "distances")
+    state = spark.createDataFrame([(s, s, 0, True) for s in names], _STATE_SCHEMA)
+    written: list[str] = []
     step = 0
     try:
         while True:
             step += 1
+            frontier = state.where(F.col("changed")).select(
+                "source", "vertex", "distance",
+                F.explode(F.sequence(F.lit(0), _fanout_of(F.col("vertex"), fanout) - F.lit(1))).alias("salt"),
+            )
             cand = (
-                frontier.join(edges_p, frontier["vertex"] == edges_p["src"])
+                frontier.join(
+                    edges_p,
+                    (frontier["vertex"] == edges_p["src"]) & (frontier["salt"] == edges_p["salt"]),
+                )
                 .select("source", F.col("dst").alias("vertex"), (F.col("distance") + F.col("weight")).alias("cand"))
                 .groupBy("source", "vertex")
                 .agg(F.min("cand").alias("cand"))
             )
-            improved = (
-                cand.join(dist, ["source", "vertex"], "left_outer")
-                .where(F.col("distance").isNull() | (F.col("cand") < F.col("distance")))
-                .select("source", "vertex", F.col("cand").alias("distance"))
-                .checkpoint()
-            )
-            empty = improved.isEmpty()
-            if not empty:
-                merged = _merge_distances(dist, improved)
-                dist = merged.checkpoint() if step % checkpoint_every == 0 else merged.persist()
-            if rounds is not None and step >= rounds:
-                last_improved = improved
-                break
-            if empty:
-                last_improved = improved
+            merged = state.select("source", "vertex", "distance").join(cand, ["source", "vertex"], "full_outer")
+            improved = F.col("cand").isNotNull() & (F.col("distance").isNull() | (F.col("cand") < F.col("distance")))
+            path = f"{folder}/round={step}"
+            merged.select(
+                "source", "vertex", F.least("distance", "cand").alias("distance"), improved.alias("changed")
+            ).write.parquet(path)
+            state = spark.read.schema(_STATE_SCHEMA).parquet(path)
+            written.append(path)
+            if len(written) > 1:
+                remove_folder(spark, written.pop(0))
+            done = state.where(F.col("changed")).isEmpty()
+            if done or (rounds is not None and step >= rounds):
                 break
             if max_rounds is not None and step >= max_rounds:
                 raise NegativeCycleError(
                     f"distances still improve after {step} rounds: a negative cycle is reachable"
                 )
-            frontier = improved
     finally:
         edges_p.unpersist()
-    active = last_improved.select("source", "vertex", F.lit(True).alias("active"))
-    return dist.join(active, ["source", "vertex"], "left").select(
-        "source", "vertex", "distance", F.coalesce("active", F.lit(False)).alias("active")
-    )
+    return state.select("source", "vertex", "distance", F.col("changed").alias("active"))
 
 
 def reverse_edges(edges: DataFrame) -> DataFrame:

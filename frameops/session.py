@@ -39,6 +39,12 @@ def run_folder(spark: SparkSession, name: str) -> str:
     return os.path.join(checkpoint_root(spark), "frameops-runs", f"{name}-{uuid.uuid4().hex[:12]}")
 
 
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder this library created earlier in the same run, on any Hadoop file system."""
+    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(jpath, True)
+
+
 def default_parallelism(spark: SparkSession) -> int:
     """Number of partitions to aim for when a job sizes its own range partitioning."""
     configured = spark.conf.get("spark.sql.shuffle.partitions", "200")
