@@ -27,9 +27,10 @@ Scaling notes:
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from frameops.operators.joins import hot_key_fanout, salts_of
 from frameops.session import default_parallelism, remove_folder, run_folder
 
 
@@ -215,42 +216,9 @@ def named_vertices(rows: DataFrame) -> DataFrame:
     )
 
 
-# A source vertex is split over several partitions once its out-edges exceed
-# this many times the average per partition.
-HOT_SOURCE_FACTOR = 4
-
-
 _STATE_SCHEMA = "source string, vertex string, distance bigint, changed boolean"
 
 
-def hot_source_fanout(edges: DataFrame, parts: int) -> dict[str, int]:
-    """Salt counts of the vertices whose out-edges are too many for one partition.
-
-    A vertex with more than ``m / (parts * HOT_SOURCE_FACTOR)`` out-edges gets
-    enough salts that none holds more than that share. Such vertices number
-    at most ``parts * HOT_SOURCE_FACTOR`` whatever the size of the graph, so
-    the result is small enough to keep on the driver and ship as a literal.
-    """
-    m = edges.count()
-    chunk = max(1, -(-m // (parts * HOT_SOURCE_FACTOR)))
-    hot = (
-        edges.groupBy("src")
-        .agg(F.count(F.lit(1)).alias("n"))
-        .where(F.col("n") > F.lit(chunk))
-        .select("src", F.ceil(F.col("n") / F.lit(chunk)).cast("int").alias("fanout"))
-        .collect()
-    )
-    return {r["src"]: r["fanout"] for r in hot}
-
-
-def _fanout_of(vertex: Column, fanout: dict) -> Column:
-    """Number of salts of ``vertex``: its entry in ``fanout``, else 1."""
-    if not fanout:
-        return F.lit(1)
-    table = F.create_map(*[F.lit(v) for kv in sorted(fanout.items()) for v in kv])
-    return F.coalesce(F.element_at(table, vertex), F.lit(1))
-
-
 def frontier_distances(
     spark: SparkSession,
     edges: DataFrame,
@@ -281,9 +249,9 @@ def frontier_distances(
     weighted = edges.select("src", "dst", F.col("weight").cast("bigint").alias("weight")).persist(
         StorageLevel.MEMORY_AND_DISK
     )
-    fanout = hot_source_fanout(weighted, parts)
+    fanout = hot_key_fanout(weighted, "src", parts)
     edges_p = (
-        weighted.withColumn("salt", F.pmod(F.xxhash64("dst"), _fanout_of(F.col("src"), fanout)).cast("int"))
+        weighted.withColumn("salt", F.pmod(F.xxhash64("dst"), salts_of(F.col("src"), fanout)).cast("int"))
         .repartition(parts, "src", "salt")
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
@@ -300,7 +268,7 @@ def frontier_distances(
             step += 1
             frontier = state.where(F.col("changed")).select(
                 "source", "vertex", "distance",
-                F.explode(F.sequence(F.lit(0), _fanout_of(F.col("vertex"), fanout) - F.lit(1))).alias("salt"),
+                F.explode(F.sequence(F.lit(0), salts_of(F.col("vertex"), fanout) - F.lit(1))).alias("salt"),
             )
             cand = (
                 frontier.join(

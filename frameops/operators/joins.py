@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Largest number of rows a lookup side may have to be broadcast explicitly.
@@ -18,3 +18,36 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Da
     """
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
+
+
+# A key is split over several salts once its rows exceed this many times the
+# average number of rows per partition.
+HOT_KEY_FACTOR = 4
+
+
+def hot_key_fanout(df: DataFrame, key: str, parts: int, min_rows: int = 1) -> dict:
+    """Salt counts for the keys of ``df`` too heavy for one partition: ``{key: salts}``.
+
+    A key with more than ``max(min_rows, n / (parts * HOT_KEY_FACTOR))`` rows
+    gets enough salts that none holds more than that share. At most
+    ``parts * HOT_KEY_FACTOR`` keys can qualify whatever the size of ``df``,
+    so the result is small enough to keep on the driver and ship as a literal.
+    """
+    n = df.count()
+    chunk = max(1, min_rows, -(-n // (parts * HOT_KEY_FACTOR)))
+    hot = (
+        df.groupBy(key)
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .where(F.col("_n") > F.lit(chunk))
+        .select(key, F.ceil(F.col("_n") / F.lit(chunk)).cast("int").alias("_salts"))
+        .collect()
+    )
+    return {r[key]: r["_salts"] for r in hot}
+
+
+def salts_of(key: Column, fanout: dict) -> Column:
+    """Number of salts of ``key``: its entry in ``fanout``, else 1."""
+    if not fanout:
+        return F.lit(1)
+    table = F.create_map(*[F.lit(v) for kv in sorted(fanout.items()) for v in kv])
+    return F.coalesce(F.element_at(table, key), F.lit(1))

@@ -252,7 +252,7 @@ def test_evolution_keeps_stop_sets_and_never_worsens(spark):
     valid = R.valid_scored_routes(R.score_routes(routes, locs))
     before = {r.route_id: r.length for r in valid.collect()}
     population = valid.select("route_id", "length").join(routes, "route_id").select("route_id", "batch", "stops", "length")
-    after = R.evolve_generation(population, locs, 1).collect()
+    after = R.evolve_generation(R.with_species(spark, population), locs, 1).collect()
     stops = {r.route_id: sorted(r.stops) for r in routes.collect()}
     for r in after:
         assert sorted(r.stops) == stops[r.route_id]
@@ -263,6 +263,23 @@ def test_evolution_keeps_stop_sets_and_never_worsens(spark):
     assert all(abs(rescored[r.route_id] - r.length) < 1e-9 for r in after)
 
 
+def test_hot_key_fanout_splits_only_heavy_keys(spark):
+    from frameops.operators.joins import HOT_KEY_FACTOR, hot_key_fanout, salts_of
+
+    # one key holds a third of the rows, the rest are spread over many keys
+    rows = [("hot", i) for i in range(3000)] + [(f"k{i % 600}", i) for i in range(6000)]
+    df = spark.createDataFrame(rows, "key string, v long")
+    fanout = hot_key_fanout(df, "key", parts=8)
+    assert set(fanout) == {"hot"}
+    chunk = -(-9000 // (8 * HOT_KEY_FACTOR))
+    assert fanout["hot"] == -(-3000 // chunk)
+    salted = df.select("key", F.pmod(F.xxhash64("v"), salts_of(F.col("key"), fanout)).alias("salt"))
+    per_salt = salted.where("key = 'hot'").groupBy("salt").count().collect()
+    assert len(per_salt) == fanout["hot"]
+    assert max(r["count"] for r in per_salt) <= 2 * chunk
+    assert salted.where("key <> 'hot'").where("salt <> 0").count() == 0
+
+
 # ---------------------------------------------------------------- grid
 
 
