@@ -18,6 +18,8 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
 
+from frameops.sources.tables import with_utc_instants
+
 
 def stream_path(path: str) -> str:
     """A path the file stream source accepts: folders as they are, a single file as a
@@ -36,7 +38,7 @@ def parquet_stream(
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(stream_path(path))
+    return with_utc_instants(reader.parquet(stream_path(path)))
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:

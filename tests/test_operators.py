@@ -328,3 +328,25 @@ def test_format_g_like_c(spark):
     df = spark.createDataFrame([(v,) for v in values], "v double")
     got = [r.s for r in df.select(format_g(F.col("v")).alias("s")).collect()]
     assert got == ["5", "0", "12.595", "1.23457e+06", "0.0001234", "123456", "1e-05", "-2.5", "100", "1e+06"]
+
+
+def test_zone_less_timestamps_read_as_utc_instants_in_any_session_zone(spark):
+    import datetime
+
+    from frameops.sources.tables import with_utc_instants
+
+    df = spark.createDataFrame(
+        [(datetime.datetime(2026, 3, 29, 1, 30, 0, 5),)], "ts timestamp_ntz"
+    )
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        micros = set()
+        for zone in ("UTC", "America/Los_Angeles", "Asia/Kolkata"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            converted = with_utc_instants(df)
+            assert converted.schema["ts"].dataType.simpleString() == "timestamp"
+            micros.add(converted.select(F.unix_micros("ts")).first()[0])
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    expected = int((datetime.datetime(2026, 3, 29, 1, 30, 0, 5) - datetime.datetime(1970, 1, 1)).total_seconds() * 1_000_000)
+    assert micros == {expected}
