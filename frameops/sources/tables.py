@@ -8,14 +8,13 @@ session time zone.
 
 from __future__ import annotations
 
-import datetime
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampNTZType
 
-_EPOCH = datetime.datetime(1970, 1, 1)
+_EPOCH = "1970-01-01 00:00:00"
 
 
 def utc_instant(col: Column) -> Column:
