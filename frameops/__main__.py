@@ -1,10 +1,11 @@
-"""Command line for the entry jobs over text files; run it with ``spark-submit``.
+"""Command line for the entry jobs over text files; run it with ``spark-submit``
+(shipping the package with ``--py-files``) or, in local mode, ``python -m frameops``.
 
-    spark-submit -m frameops shortest-distance EDGES SOURCE TARGET
-    spark-submit -m frameops triangles EDGES
-    spark-submit -m frameops keyword-index CORPUS_DIR OUT_DIR KEYWORD [KEYWORD ...]
-    spark-submit -m frameops closest-pair POINTS
-    spark-submit -m frameops best-routes ROUTES PLACES [--k K]
+    spark-submit --py-files frameops.zip frameops/__main__.py shortest-distance EDGES SOURCE TARGET
+    spark-submit --py-files frameops.zip frameops/__main__.py triangles EDGES
+    spark-submit --py-files frameops.zip frameops/__main__.py keyword-index CORPUS_DIR OUT_DIR KEYWORD [KEYWORD ...]
+    spark-submit --py-files frameops.zip frameops/__main__.py closest-pair POINTS
+    spark-submit --py-files frameops.zip frameops/__main__.py best-routes ROUTES PLACES [--k K]
 
 Each job prints its answer; ``--rejects DIR`` writes rejected input lines there.
 The session's ``spark.checkpoint.dir`` must name a folder shared by all executors.
