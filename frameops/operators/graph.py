@@ -155,15 +155,19 @@ def _triangle_rows(simple: DataFrame) -> DataFrame:
 def triangles_per_vertex(simple: DataFrame, vertices: DataFrame) -> DataFrame:
     """``(vertex, triangles)``: triangles containing each vertex, 0 included."""
     closing = closing_vertices(simple).where(F.size("common") > 0)
+    # One pass credits both ends of the edge with every triangle on it, and each
+    # closing vertex with one.
+    n = F.size("common").cast("bigint")
     credits = closing.select(
         F.inline(
-            F.array(
-                F.struct(F.col("src").alias("vertex"), F.size("common").cast("bigint").alias("n")),
-                F.struct(F.col("dst").alias("vertex"), F.size("common").cast("bigint").alias("n")),
+            F.concat(
+                F.array(
+                    F.struct(F.col("src").alias("vertex"), n.alias("n")),
+                    F.struct(F.col("dst").alias("vertex"), n.alias("n")),
+                ),
+                F.transform("common", lambda w: F.struct(w.alias("vertex"), F.lit(1).cast("bigint").alias("n"))),
             )
         )
-    ).unionByName(
-        closing.select(F.explode("common").alias("vertex"), F.lit(1).cast("bigint").alias("n"))
     )
     counts = credits.groupBy("vertex").agg(F.sum("n").alias("triangles"))
     return vertices.join(counts, "vertex", "left").select(

@@ -63,9 +63,9 @@ def keyword_occurrences(lines: DataFrame, keywords: DataFrame) -> DataFrame:
     tokens = tokenize(lines)
     kw = broadcast_if_small(keywords.select(F.col("keyword").alias("token")))
     matched = tokens.join(kw, "token", "left_semi")
-    return matched.dropDuplicates(["doc_id", "line_no", "pos"]).select(
-        F.col("token").alias("keyword"), "doc_id", "line_no", "pos"
-    )
+    # The token is fixed by (doc_id, line_no, pos), so a plain distinct over all four
+    # columns drops the copies with a hash aggregate, without sorting.
+    return matched.select(F.col("token").alias("keyword"), "doc_id", "line_no", "pos").distinct()
 
 
 def keyword_counts(lines: DataFrame, keywords: DataFrame) -> DataFrame:
