@@ -293,10 +293,10 @@ def closest_pairs(spark: SparkSession, points: DataFrame, by: Sequence[str] = ()
     A group with fewer than two points has no row.
     """
     by = list(by)
-    group = by or ["_g"]
-    pts = points.select(*by, "id", "x", "y")
     if not by:
-        pts = pts.withColumn("_g", F.lit(0))
+        return _closest_pair_overall(spark, points.select("id", "x", "y"))
+    group = by
+    pts = points.select(*by, "id", "x", "y")
 
     # Coincident points: distance 0 at the least shared location, with its two least ids.
     loc = pts.groupBy(*group, "x", "y").agg(F.count(F.lit(1)).alias("n"), F.min("id").alias("id1"))
@@ -331,10 +331,37 @@ def closest_pairs(spark: SparkSession, points: DataFrame, by: Sequence[str] = ()
         floor_div(F.col("x"), F.col("side")).alias("cx"), floor_div(F.col("y"), F.col("side")).alias("cy"),
     )
     near = _near_pairs(cells, group, F.col("bound"))
-    result = _min_pair(near, group).unionByName(zero)
-    if not by:
-        result = result.drop("_g")
-    return result.select(*by, *PAIR_COLUMNS)
+    return _min_pair(near, group).unionByName(zero).select(*by, *PAIR_COLUMNS)
+
+
+def _closest_pair_overall(spark: SparkSession, pts: DataFrame) -> DataFrame:
+    """The closest pair of the whole table; the bound is a single number, so it travels
+    to the executors as a literal instead of being joined to every point."""
+    shared = (
+        pts.groupBy("x", "y")
+        .agg(F.count(F.lit(1)).alias("n"), F.min("id").alias("id1"))
+        .where(F.col("n") >= 2)
+        .agg(F.min(F.struct("x", "y", "id1")).alias("m"))
+        .first()["m"]
+    )
+    if shared is not None:
+        # Coincident points: distance 0 at the least shared location, with its two least ids.
+        x, y, id1 = shared["x"], shared["y"], shared["id1"]
+        at = pts.where((F.col("x") == F.lit(x)) & (F.col("y") == F.lit(y)) & (F.col("id") > F.lit(id1)))
+        return at.agg(F.min("id").alias("id_b")).select(
+            F.lit(id1).cast("bigint").alias("id_a"), F.lit(x).cast("bigint").alias("x_a"),
+            F.lit(y).cast("bigint").alias("y_a"), "id_b", F.lit(x).cast("bigint").alias("x_b"),
+            F.lit(y).cast("bigint").alias("y_b"), F.lit(0).cast("bigint").alias("d2"), F.lit(0.0).alias("distance"),
+        )
+    bound = pair_bounds(spark, pts, []).first()
+    if bound is None or bound["bound"] is None:
+        return pts.select(*_pair_columns(_pt(""), _pt(""))).limit(0)
+    side = max(1, math.isqrt(bound["bound"] - 1) + 1) if bound["bound"] > 0 else 1
+    cells = pts.select(
+        "id", "x", "y", floor_div(F.col("x"), side).alias("cx"), floor_div(F.col("y"), side).alias("cy")
+    )
+    near = _near_pairs(cells, [], F.lit(bound["bound"]))
+    return _min_pair(near, []).select(*PAIR_COLUMNS)
 
 
 # ---------------------------------------------------------------- cell spreading
