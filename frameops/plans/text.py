@@ -29,7 +29,9 @@ def corpus_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def corpus_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every token occurrence of every distinct corpus line: ``(doc_id, line_no, pos, token)``."""
-    lines = corpus_rows(spark, tables_dir).dropDuplicates(["doc_id", "line_no"])
+    # Copies of a line are identical in every column, so a whole-row distinct (a hash
+    # aggregate) keeps one of each.
+    lines = corpus_rows(spark, tables_dir).distinct()
     return T.tokenize(lines)
 
 

@@ -170,12 +170,13 @@ def route_stops_column(line_col: str = "line"):
 def parse_route_lines(routes: DataFrame) -> DataFrame:
     """``route_lines`` -> ``(route_id, batch, stops)`` with one row per route id.
 
-    A repeated route id is an exact copy of the whole row, so any one copy holds.
+    A repeated route id is an exact copy of the whole row, so a whole-row
+    distinct (a hash aggregate, no sort) keeps exactly one copy.
     """
-    distinct = routes.dropDuplicates(["route_id"])
+    distinct = routes.select("route_id", "batch", "line").distinct()
     return distinct.select("route_id", "batch", route_stops_column().alias("stops"))
 
 
 def distinct_corpus_lines(corpus: DataFrame) -> DataFrame:
     """One row per ``(file_name, line_no)``; re-ingested copies are identical and count once."""
-    return corpus.dropDuplicates(["file_name", "line_no"])
+    return corpus.distinct()
