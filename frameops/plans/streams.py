@@ -29,7 +29,7 @@ def corpus_ingest_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _keywords(spark: SparkSession, tables_dir: str, list_id: int) -> DataFrame:
-    return T.keyword_set(read_table(spark, tables_dir, "keyword_lists"), list_id)
+    return T.keyword_set(read_table(spark, tables_dir, "keyword_lists", spread=False), list_id)
 
 
 def keyword_counts_stream(spark: SparkSession, tables_dir: str, list_id: int = DEFAULT_LIST_ID) -> DataFrame:
@@ -62,7 +62,7 @@ def grid_cells_stream_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The merged cell table ``(layer, t, i, j, value, recorded_at)`` kept by a stream."""
     run = run_folder(spark, "grid-cells-stream")
     table = os.path.join(run, "cells")
-    J.merge_grid_cells(spark, table_path(tables_dir, "grid_cells"), read_table(spark, tables_dir, "grid_layers"),
+    J.merge_grid_cells(spark, table_path(tables_dir, "grid_cells"), read_table(spark, tables_dir, "grid_layers", spread=False),
                        table, os.path.join(run, "out_of_range"), os.path.join(run, "checkpoint"))
     return read_cell_table(spark, table)
 

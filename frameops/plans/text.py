@@ -38,7 +38,7 @@ def corpus_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
 def keyword_counts_all_lists(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``(list_id, keyword, doc_id, tf)`` for every keyword list, in one corpus pass."""
     return T.keyword_counts_by_list(
-        corpus_rows(spark, tables_dir), read_table(spark, tables_dir, "keyword_lists")
+        corpus_rows(spark, tables_dir), read_table(spark, tables_dir, "keyword_lists", spread=False)
     )
 
 
@@ -81,7 +81,7 @@ def keyword_index_job(
     read back and returned as ``(keyword, line)``.
     """
     out = out_dir or run_folder(spark, f"keyword-index-{list_id}")
-    keywords = T.keyword_set(read_table(spark, tables_dir, "keyword_lists"), list_id)
+    keywords = T.keyword_set(read_table(spark, tables_dir, "keyword_lists", spread=False), list_id)
     counts = T.keyword_counts(corpus_rows(spark, tables_dir), keywords)
     postings = T.keyword_postings(counts)
     lines = postings.select("keyword", T.posting_line(F.col("keyword"), F.col("postings")).alias("line"))
@@ -93,7 +93,7 @@ def approx_keyword_file_counts(
     spark: SparkSession, tables_dir: str, list_id: int = DEFAULT_LIST_ID
 ) -> DataFrame:
     """``(keyword, matches, files)`` for one list: exact matches, sketched file counts."""
-    keywords = T.keyword_set(read_table(spark, tables_dir, "keyword_lists"), list_id)
+    keywords = T.keyword_set(read_table(spark, tables_dir, "keyword_lists", spread=False), list_id)
     return T.keyword_file_stats(corpus_rows(spark, tables_dir), keywords)
 
 

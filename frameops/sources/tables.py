@@ -34,9 +34,27 @@ def with_utc_instants(df: DataFrame) -> DataFrame:
     )
 
 
-def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read table ``name`` stored as ``<tables_dir>/<name>.parquet``."""
-    return with_utc_instants(spark.read.parquet(os.path.join(tables_dir, f"{name}.parquet")))
+def spread_small_input(spark: SparkSession, df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the session has cores.
+
+    A table stored as a handful of large row groups would otherwise be parsed
+    by a handful of tasks; it is dealt round-robin over the cores first. A
+    table large enough to fill the cluster is returned as it is, so big inputs
+    are never shuffled for this.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
+def read_table(spark: SparkSession, tables_dir: str, name: str, spread: bool = True) -> DataFrame:
+    """Read table ``name`` stored as ``<tables_dir>/<name>.parquet``.
+
+    ``spread=False`` reads a small lookup table as it is stored.
+    """
+    scan = spark.read.parquet(os.path.join(tables_dir, f"{name}.parquet"))
+    return with_utc_instants(spread_small_input(spark, scan) if spread else scan)
 
 
 def table_path(tables_dir: str, name: str) -> str:
