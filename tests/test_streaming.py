@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 
 from conftest import assert_same_rows, duck_for, scale_dir
 from frameops.operators import text as T
-from frameops.plans import graph, grid, streams, text
+from frameops.plans import graph, grid, routes, streams, text
 from frameops.sources.tables import read_table
 from frameops.streaming import jobs as J
 
@@ -79,3 +79,17 @@ def test_grid_merge_resumes_and_late_corrections_win(spark, tmp_path):
     J.merge_grid_cells(spark, source, layers, table, rejects, checkpoint, max_files_per_trigger=1)
     want = duck_for(scale_dir("odd")).execute(grid.GRID_CELL_MERGE_SQL).fetchall()
     assert_same_rows(grid.read_cell_table(spark, table), want)
+
+
+def test_route_scoring_resumes_and_least_route_id_wins(spark, tmp_path):
+    # later files hold routes with smaller ids too, so an itinerary's winner can change late
+    source, add = split_into(tmp_path, "route_lines", 3)
+    log, rejects, checkpoint = str(tmp_path / "log"), str(tmp_path / "rejects"), str(tmp_path / "checkpoint")
+    places = routes.locations(spark, scale_dir("odd"))
+    add()
+    J.score_route_stream(spark, source, places, log, rejects, checkpoint)
+    add()
+    add()
+    J.score_route_stream(spark, source, places, log, rejects, checkpoint, max_files_per_trigger=1)
+    want = duck_for(scale_dir("odd")).execute(routes.ROUTE_SCORED_SQL).fetchall()
+    assert_same_rows(J.read_scored_routes(spark, log), want)
