@@ -42,10 +42,13 @@ def spread_small_input(spark: SparkSession, df: DataFrame) -> DataFrame:
     table large enough to fill the cluster is returned as it is, so big inputs
     are never shuffled for this.
     """
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
+    try:
+        cores = spark.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) read the table as stored.
         return df
-    return df.repartition(cores)
+    return df if splits >= cores else df.repartition(cores)
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str, spread: bool = True) -> DataFrame:
