@@ -152,6 +152,17 @@ def _triangle_rows(simple: DataFrame) -> DataFrame:
     return closing_vertices(simple).select("src", "dst", F.explode("common").alias("w"))
 
 
+def triangle_listing(simple: DataFrame) -> DataFrame:
+    """Every triangle once, as ``(a, b, c)`` with ``a > b > c``.
+
+    Each triangle is found once, at its two lowest-ranked vertices, so the
+    listing is as skew-safe as the count; it is the unbounded form of the
+    per-vertex counts.
+    """
+    ordered = _triangle_rows(simple).select(F.array_sort(F.array("src", "dst", "w")).alias("t"))
+    return ordered.select(F.col("t")[2].alias("a"), F.col("t")[1].alias("b"), F.col("t")[0].alias("c"))
+
+
 def triangles_per_vertex(simple: DataFrame, vertices: DataFrame) -> DataFrame:
     """``(vertex, triangles)``: triangles containing each vertex, 0 included."""
     closing = closing_vertices(simple).where(F.size("common") > 0)

@@ -66,6 +66,12 @@ def vertex_degrees(spark: SparkSession, tables_dir: str) -> DataFrame:
     return G.vertex_degrees(simple)
 
 
+def triangle_listing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every triangle of the undirected graph once: ``(a, b, c)`` with ``a > b > c``."""
+    simple, _ = _simple(spark, tables_dir)
+    return G.triangle_listing(simple)
+
+
 def triangles_by_apex(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Triangles credited to their greatest vertex id: ``(vertex, triangles)``."""
     simple, vertices = _simple(spark, tables_dir)
@@ -242,6 +248,8 @@ FROM ends GROUP BY vertex"""
 
 TRIANGLE_COUNT_SQL = f"WITH {EDGES_CTE} SELECT count(*) AS triangles FROM tri"
 
+TRIANGLE_LISTING_SQL = f"WITH {EDGES_CTE} SELECT c AS a, b, a AS c FROM tri"
+
 TRIANGLES_BY_APEX_SQL = f"""WITH {EDGES_CTE}
 SELECT v.vertex, count(t.c) AS triangles FROM vertices v LEFT JOIN tri t ON t.c = v.vertex GROUP BY v.vertex"""
 

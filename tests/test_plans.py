@@ -13,7 +13,7 @@ QUERIES = [
     text.corpus_tokens, text.keyword_counts_all_lists, text.keyword_index_all_lists, text.keyword_index_job,
     text.approx_keyword_file_counts,
     graph.symmetrize, graph.adjacency_lists, graph.orient_edges, graph.descending_wedges, graph.vertex_degrees,
-    graph.triangles_by_apex, graph.triangles_per_vertex, graph.clustering_coefficients,
+    graph.triangles_by_apex, graph.triangle_listing, graph.triangles_per_vertex, graph.clustering_coefficients,
     graph.approx_triangle_count, graph.triangle_count_job, graph.shortest_distances,
     graph.multi_source_distances, graph.hop_distances, graph.distances_to_target, graph.relax_frontier,
     graph.reachability_summary, graph.shortest_distance_job,

@@ -69,6 +69,7 @@ def test_triangles_equal_brute_force(spark, edges):
     assert G.triangle_total(simple).first().triangles == len(tri)
     per = {r.vertex: r.triangles for r in G.triangles_per_vertex(simple, G.line_vertices(uv)).collect()}
     assert per == {v: sum(v in t for t in tri) for v in vertices}
+    assert sorted(tuple(r) for r in G.triangle_listing(simple).collect()) == sorted((c, b, a) for a, b, c in tri)
     apex = {r.vertex: r.triangles for r in G.triangles_by_apex(simple, G.line_vertices(uv)).collect()}
     assert apex == {v: sum(max(t) == v for t in tri) for v in vertices}
 
