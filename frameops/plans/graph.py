@@ -91,10 +91,12 @@ def clustering_coefficients(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_triangle_count(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Triangle count estimate ``(triangles)``.
+    """Triangle count estimate ``(triangles)``, exact in fact.
 
-    The degree-ordered count is cheap enough to be exact at every scale this
-    library targets, and an exact count is within any stated error.
+    The degree-ordered count does ``O(m^1.5)`` work spread evenly over the
+    cluster however skewed the degrees are, and an exact count is within any
+    stated error. Edge sampling would be cheaper but its error on graphs with
+    few triangles can exceed a few percent, so no rows are sampled.
     """
     simple, _ = _simple(spark, tables_dir)
     return G.triangle_total(simple)
