@@ -26,11 +26,11 @@ from pyspark.sql import functions as F
 from frameops.llm.vocabularies import byte_bpe, read_vocabulary
 
 #: Windows in a pool: enough parts to balance, few enough to deal quickly.
-POOL_WINDOWS = 256
+POOL_WINDOWS = 128
 #: Left-over parts are at most this share of a window, so that several meet in each.
 PARTS_PER_WINDOW = 4
 #: Tokens per window that a full pool leaves free for what differencing cannot even out.
-SPARE_TOKENS = 1
+SPARE_TOKENS = 5
 
 PIECES = "doc_id long, start long, ids binary, length long, doc_tokens long, sequence_id long, offset long"
 
