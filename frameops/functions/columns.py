@@ -52,7 +52,7 @@ def euclidean(x1: Column, y1: Column, x2: Column, y2: Column) -> Column:
 def floor_div(x: Column, size: Column | int) -> Column:
     """Integer division rounding toward minus infinity, exact for negative ``x``."""
     s = F.lit(size) if isinstance(size, int) else size
-    return ((x - F.pmod(x, s)) / s).cast("bigint")
+    return F.call_function("div", x, s) - F.when(x % s < 0, 1).otherwise(0)
 
 
 def _interleave_bits(v: Column) -> Column:

@@ -15,11 +15,10 @@ Scaling notes:
 * Shortest distances run frontier Bellman-Ford: each round joins only the
   vertices that improved in the previous round to their out-edges, keeps the
   least candidate per vertex (partial aggregation before the shuffle), and
-  merges it into the current distances. The edge table is hash-partitioned
-  by source once and reused every round, with the out-edges of hub vertices
-  salted over several partitions; lineage is cut by writing each round's
-  table to the shared checkpoint folder, so a lost executor only recomputes
-  the current round.
+  writes those that improve on what was reached before. The edge table is
+  hash-partitioned by source once and reused every round, with the out-edges
+  of hub vertices salted over several partitions. What a round writes goes to
+  the shared checkpoint folder, so a lost executor only repeats that round.
 * ``adjacency_lists`` builds one array per vertex whose length is its degree;
   ``symmetrize`` is the unbounded form of the same data.
 """
@@ -31,7 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from frameops.operators.joins import hot_key_fanout, salts_of
-from frameops.session import default_parallelism, remove_folder, run_folder
+from frameops.session import default_parallelism, run_folder, stored
 
 
 class NegativeCycleError(RuntimeError):
@@ -116,6 +115,8 @@ def rank_oriented(simple: DataFrame) -> DataFrame:
         .groupBy("vertex")
         .agg(F.count(F.lit(1)).alias("deg"))
     )
+    # Stored, here and below, so that the joins can split a hub's edges.
+    deg = stored(deg, "degrees")
     with_deg = edges.join(
         deg.select(F.col("vertex").alias("lo"), F.col("deg").alias("deg_lo")), "lo"
     ).join(deg.select(F.col("vertex").alias("hi"), F.col("deg").alias("deg_hi")), "hi")
@@ -133,8 +134,8 @@ def closing_vertices(simple: DataFrame) -> DataFrame:
 
     Every triangle appears exactly once, at its two lowest-ranked vertices.
     """
-    oriented = rank_oriented(simple)
-    out = oriented.groupBy("src").agg(F.array_sort(F.collect_list("dst")).alias("out"))
+    oriented = stored(rank_oriented(simple), "oriented-edges")
+    out = stored(oriented.groupBy("src").agg(F.array_sort(F.collect_list("dst")).alias("out")), "out-neighbours")
     joined = oriented.join(out.select("src", F.col("out").alias("out_src")), "src").join(
         out.select(F.col("src").alias("dst"), F.col("out").alias("out_dst")), "dst"
     )
@@ -231,7 +232,30 @@ def named_vertices(rows: DataFrame) -> DataFrame:
     )
 
 
-_STATE_SCHEMA = "source string, vertex string, distance bigint, changed boolean"
+_REACHED_SCHEMA = "source string, vertex string, distance bigint, parent string"
+# Rounds after which the improvements written so far are merged into one table.
+MERGE_ROUNDS = 16
+
+
+def _nearest(reached: DataFrame) -> DataFrame:
+    """The least distance per source and vertex, with the vertex it came from."""
+    best = reached.groupBy("source", "vertex").agg(F.min(F.struct("distance", "parent")).alias("m"))
+    return best.select("source", "vertex", "m.distance", "m.parent")
+
+
+def _longer_jumps(jumps: DataFrame) -> DataFrame:
+    """``(source, vertex, parent)`` steps back along the paths, each twice as long; paths that end sooner drop out."""
+    onward = jumps.select("source", F.col("vertex").alias("parent"), F.col("parent").alias("_far"))
+    return stored(jumps.join(onward, ["source", "parent"]).select("source", "vertex", F.col("_far").alias("parent")), "jumps")
+
+
+def _parents_form_a_cycle(reached: DataFrame) -> bool:
+    """Whether going back from parent to parent never ends for some vertex, which only a negative cycle does."""
+    jumps = stored(_nearest(reached).where("parent IS NOT NULL").select("source", "vertex", "parent"), "jumps")
+    steps, vertices = 1, jumps.count()
+    while steps <= vertices and not jumps.isEmpty():
+        jumps, steps = _longer_jumps(jumps), 2 * steps
+    return not jumps.isEmpty()
 
 
 def frontier_distances(
@@ -239,25 +263,22 @@ def frontier_distances(
     edges: DataFrame,
     sources: list[str],
     rounds: int | None = None,
-    max_rounds: int | None = None,
 ) -> DataFrame:
-    """Least path weights from each source: ``(source, vertex, distance, active)``.
+    """Least path weights from each source: ``(source, vertex, distance, parent, active)``.
 
-    ``edges`` is ``(src, dst, weight)``. With ``rounds`` set, exactly that
-    many relaxation rounds run, so ``distance`` is the least weight over walks
-    of at most ``rounds`` edges and ``active`` marks vertices improved in the
-    last round. Otherwise rounds run until nothing improves; a round beyond
-    ``max_rounds`` (default: the number of vertices) that still improves
-    proves a reachable negative cycle and raises ``NegativeCycleError``.
+    ``edges`` is ``(src, dst, weight)``; ``parent`` is the vertex before
+    ``vertex`` on a path of that weight. With ``rounds`` set, exactly that many
+    relaxation rounds run, so ``distance`` is the least weight over walks of at
+    most ``rounds`` edges and ``active`` marks vertices improved in the last
+    round. Otherwise rounds run until nothing improves. If some weight is
+    negative, parents are searched for a cycle after 8, 16, 32, ... rounds;
+    one proves a reachable negative cycle and raises ``NegativeCycleError``.
 
     Each round joins only the vertices improved in the previous round to their
-    out-edges, keeps the least candidate per ``(source, vertex)`` (partially
-    aggregated before the shuffle) and merges it into the distance table in
-    one full outer join. The merged table, with a flag for the rows that
-    improved, is written below the session's checkpoint folder and read back:
-    that cuts the lineage, so a lost executor only repeats the current round,
-    and gives the next round true sizes for its join planning. Only the
-    previous round's table is kept.
+    out-edges and keeps the least candidate per ``(source, vertex)``. The
+    candidates are stored, so the planner can look up what was reached before
+    without a shuffle when they are few, and only those that improve on it are
+    written. All written improvements together hold the distances.
     """
     names = sorted(set(sources))
     parts = default_parallelism(spark)
@@ -270,50 +291,62 @@ def frontier_distances(
         .repartition(parts, "src", "salt")
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
-    n_vertices = named_vertices(edges_p).count()
+    negative = (edges_p.agg(F.min("weight")).first()[0] or 0) < 0
     weighted.unpersist()
-    if rounds is None and max_rounds is None:
-        max_rounds = max(1, n_vertices + len(names))
     folder = run_folder(spark, "distances")
-    state = spark.createDataFrame([(s, s, 0, True) for s in names], _STATE_SCHEMA)
-    written: list[str] = []
-    step = 0
+    read = spark.read.schema(_REACHED_SCHEMA).parquet
+    spark.createDataFrame([(s, s, 0, None) for s in names], _REACHED_SCHEMA).write.parquet(f"{folder}/round=0")
+    written, step = [f"{folder}/round=0"], 0
     try:
         while True:
             step += 1
-            frontier = state.where(F.col("changed")).select(
+            frontier = read(written[-1]).select(
                 "source", "vertex", "distance",
                 F.explode(F.sequence(F.lit(0), salts_of(F.col("vertex"), fanout) - F.lit(1))).alias("salt"),
             )
-            cand = (
-                frontier.join(
-                    edges_p,
-                    (frontier["vertex"] == edges_p["src"]) & (frontier["salt"] == edges_p["salt"]),
-                )
-                .select("source", F.col("dst").alias("vertex"), (F.col("distance") + F.col("weight")).alias("cand"))
-                .groupBy("source", "vertex")
-                .agg(F.min("cand").alias("cand"))
+            steps = frontier.join(
+                edges_p, (frontier["vertex"] == edges_p["src"]) & (frontier["salt"] == edges_p["salt"])
+            ).select(
+                "source", F.col("dst").alias("vertex"), (F.col("distance") + F.col("weight")).alias("distance"),
+                F.col("src").alias("parent"),
             )
-            merged = state.select("source", "vertex", "distance").join(cand, ["source", "vertex"], "full_outer")
-            improved = F.col("cand").isNotNull() & (F.col("distance").isNull() | (F.col("cand") < F.col("distance")))
-            path = f"{folder}/round={step}"
-            merged.select(
-                "source", "vertex", F.least("distance", "cand").alias("distance"), improved.alias("changed")
-            ).write.parquet(path)
-            state = spark.read.schema(_STATE_SCHEMA).parquet(path)
-            written.append(path)
-            if len(written) > 1:
-                remove_folder(spark, written.pop(0))
-            done = state.where(F.col("changed")).isEmpty()
-            if done or (rounds is not None and step >= rounds):
+            _nearest(steps).write.parquet(f"{folder}/candidates={step}")
+            candidates = read(f"{folder}/candidates={step}")
+            before = read(*written).join(candidates.select("source", "vertex"), ["source", "vertex"], "left_semi")
+            before = before.select(F.col("source").alias("_s"), F.col("vertex").alias("_v"), F.col("distance").alias("_d"))
+            as_near = (F.col("source") == F.col("_s")) & (F.col("vertex") == F.col("_v")) & (F.col("_d") <= F.col("distance"))
+            candidates.join(before, as_near, "left_anti").write.parquet(f"{folder}/round={step}")
+            written.append(f"{folder}/round={step}")
+            if read(written[-1]).isEmpty() or step == rounds:
                 break
-            if max_rounds is not None and step >= max_rounds:
-                raise NegativeCycleError(
-                    f"distances still improve after {step} rounds: a negative cycle is reachable"
-                )
+            if negative and rounds is None and step >= 8 and step & (step - 1) == 0 and _parents_form_a_cycle(read(*written)):
+                raise NegativeCycleError(f"a negative cycle is reachable: parents form a cycle after {step} rounds")
+            if len(written) > MERGE_ROUNDS:
+                _nearest(read(*written[:-1])).write.parquet(f"{folder}/merged={step}")
+                written = [f"{folder}/merged={step}", written[-1]]
     finally:
         edges_p.unpersist()
-    return state.select("source", "vertex", "distance", F.col("changed").alias("active"))
+    last = read(written[-1]).select("source", "vertex", F.lit(True).alias("_last"))
+    return _nearest(read(*written)).join(last, ["source", "vertex"], "left").select(
+        "source", "vertex", "distance", "parent", F.coalesce("_last", F.lit(False)).alias("active")
+    )
+
+
+def path_to(distances: DataFrame, target: str) -> DataFrame:
+    """``(seq, vertex, distance)``: the vertices from the source to ``target``, for distances from one source.
+
+    Steps back along the parents double in length each time, so a long path takes few joins.
+    """
+    reached = stored(distances.select("source", "vertex", "distance", "parent"), "reached")
+    path = stored(reached.where(F.col("vertex") == F.lit(target)).select("vertex", F.lit(0).alias("back")), "path")
+    jumps, steps = reached.where("parent IS NOT NULL").select("source", "vertex", "parent"), 1
+    while True:
+        earlier = stored(path.join(jumps, "vertex").select(F.col("parent").alias("vertex"), (F.col("back") + steps).alias("back")), "path")
+        if earlier.isEmpty():
+            break
+        path, jumps, steps = path.union(earlier), _longer_jumps(jumps), 2 * steps
+    length = path.agg(F.max("back")).first()[0] or 0
+    return path.join(reached, "vertex").select((F.lit(length) - F.col("back")).alias("seq"), "vertex", "distance")
 
 
 def reverse_edges(edges: DataFrame) -> DataFrame:

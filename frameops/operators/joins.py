@@ -1,40 +1,25 @@
-"""Join helpers that decide on broadcasting from a measured size, never a guess."""
+"""Splitting the heavy keys of a join over several partitions."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest number of rows a lookup side may have to be broadcast explicitly.
-BROADCAST_ROW_LIMIT = 2_000_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``df`` for broadcast when it has at most ``max_rows`` rows.
-
-    The count is taken with a limit, so the check costs at most ``max_rows + 1``
-    rows of work; a larger side is left to the planner (sort-merge join with
-    adaptive skew splitting).
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 # A key is split over several salts once its rows exceed this many times the
 # average number of rows per partition.
 HOT_KEY_FACTOR = 4
 
 
-def hot_key_fanout(df: DataFrame, key: str, parts: int, min_rows: int = 1) -> dict:
+def hot_key_fanout(df: DataFrame, key: str, parts: int) -> dict:
     """Salt counts for the keys of ``df`` too heavy for one partition: ``{key: salts}``.
 
-    A key with more than ``max(min_rows, n / (parts * HOT_KEY_FACTOR))`` rows
+    A key with more than ``n / (parts * HOT_KEY_FACTOR)`` rows
     gets enough salts that none holds more than that share. At most
     ``parts * HOT_KEY_FACTOR`` keys can qualify whatever the size of ``df``,
     so the result is small enough to keep on the driver and ship as a literal.
     """
     n = df.count()
-    chunk = max(1, min_rows, -(-n // (parts * HOT_KEY_FACTOR)))
+    chunk = max(1, -(-n // (parts * HOT_KEY_FACTOR)))
     hot = (
         df.groupBy(key)
         .agg(F.count(F.lit(1)).alias("_n"))

@@ -35,8 +35,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from frameops.functions.columns import euclidean, floor_div, morton_key, squared_distance
-from frameops.operators.joins import broadcast_if_small
-from frameops.session import default_parallelism
+from frameops.session import default_parallelism, stored
 
 PAIR_COLUMNS = ["id_a", "x_a", "y_a", "id_b", "x_b", "y_b", "d2", "distance"]
 
@@ -64,10 +63,6 @@ def _pair_columns(p: Column, q: Column) -> list[Column]:
     ]
 
 
-def _pair_order_key() -> Column:
-    return F.struct("d2", "x_a", "y_a", "x_b", "y_b", "id_a", "id_b")
-
-
 def _min_pair(pairs: DataFrame, by: Sequence[str]) -> DataFrame:
     """The least pair per group by ``(d2, x_a, y_a, x_b, y_b, id_a, id_b)``."""
     best = pairs.groupBy(*by).agg(
@@ -184,7 +179,7 @@ def _near_pairs(cells: DataFrame, by: Sequence[str], max_d2: Column) -> DataFram
         *by, *extra,
         *[F.col(c).alias(f"p{c}") for c in ("id", "x", "y")],
         F.inline(F.transform(offsets, lambda o: F.struct(
-            (F.col("cx") + o["dx"]).alias("cx"), (F.col("cy") + o["dy"]).alias("cy"), (
+            F.try_add(F.col("cx"), o["dx"]).alias("cx"), F.try_add(F.col("cy"), o["dy"]).alias("cy"), (
                 (o["dx"] == 0) & (o["dy"] == 0)).alias("same")
         ))),
     )
@@ -208,6 +203,8 @@ def pairs_within(points: DataFrame, radius: float = 2) -> DataFrame:
 
 
 _BOUND_BITS = 30
+# The greatest squared distance that a pair may have.
+LARGEST_D2 = (1 << 63) - 1
 _SHIFTS = 3
 
 
@@ -231,10 +228,14 @@ def _consecutive_bounds(batches: Iterator[pd.DataFrame], by: list[str]) -> Itera
                 na = pdf[k].isna().to_numpy()
                 eq[1:] |= na[1:] & na[:-1]
             same &= eq
-        x = pdf["x"].to_numpy(dtype=np.float64)
-        y = pdf["y"].to_numpy(dtype=np.float64)
-        d2 = np.full(len(pdf), np.inf)
-        d2[1:] = (x[1:] - x[:-1]) ** 2 + (y[1:] - y[:-1]) ** 2
+        d2 = np.zeros(len(pdf))
+        for axis in ("x", "y"):
+            at = pdf[axis].to_numpy(dtype=np.int64)
+            step = np.diff(at).astype(np.float64)
+            # Far apart, integers wrap around, but then no distance fits into 64 bits anyway.
+            far = np.abs(np.diff(at.astype(np.float64))) > 2.0**32
+            d2[1:] += np.where(far, np.inf, step) ** 2
+        d2[d2 >= 2.0**62] = np.inf
         d2[~same] = np.inf
         frame = pdf[by].copy() if by else pd.DataFrame(index=pdf.index)
         frame["_d2"] = d2
@@ -264,8 +265,8 @@ def pair_bounds(spark: SparkSession, points: DataFrame, by: Sequence[str]) -> Da
     min_x, max_x, min_y, max_y = ext
     span = max(max_x - min_x, max_y - min_y, 1)
     shift = max(0, span.bit_length() - _BOUND_BITS)
-    qx = F.shiftright(F.col("x") - F.lit(min_x), shift)
-    qy = F.shiftright(F.col("y") - F.lit(min_y), shift)
+    qx = F.shiftright("x", shift) - F.lit(min_x >> shift)
+    qy = F.shiftright("y", shift) - F.lit(min_y >> shift)
     step = (1 << _BOUND_BITS) // _SHIFTS
     keyed = None
     for k in range(_SHIFTS):
@@ -283,7 +284,9 @@ def pair_bounds(spark: SparkSession, points: DataFrame, by: Sequence[str]) -> Da
         F.min_by(F.struct("x", "y"), F.col("id")).alias("_p"),
         F.max_by(F.struct("x", "y"), F.col("id")).alias("_q"),
     ).where(F.col("_n") >= 2)
-    fallback = ends.select(*by, squared_distance(F.col("_p.x"), F.col("_p.y"), F.col("_q.x"), F.col("_q.y")).alias("bound"))
+    dx, dy = (F.try_subtract(F.col(f"_p.{c}"), F.col(f"_q.{c}")) for c in ("x", "y"))
+    d2 = F.try_add(F.try_multiply(dx, dx), F.try_multiply(dy, dy))
+    fallback = ends.select(*by, F.coalesce(d2, F.lit(LARGEST_D2)).alias("bound"))
     return local.unionByName(fallback).groupBy(*by).agg(F.min("bound").alias("bound"))
 
 
@@ -306,7 +309,7 @@ def closest_pairs(spark: SparkSession, points: DataFrame, by: Sequence[str] = ()
         .agg(F.min(F.struct("x", "y", "id1")).alias("m"))
         .select(*group, F.col("m.x").alias("x"), F.col("m.y").alias("y"), F.col("m.id1").alias("id1"))
     )
-    best_loc = broadcast_if_small(best_loc)
+    best_loc = stored(best_loc, "coincident-points")
     second = (
         pts.join(best_loc, [*group, "x", "y"])
         .where(F.col("id") > F.col("id1"))
@@ -322,9 +325,9 @@ def closest_pairs(spark: SparkSession, points: DataFrame, by: Sequence[str] = ()
 
     # Groups without coincident points: bound from near neighbours, then a grid join at that radius.
     rest = pts.join(best_loc.select(*group), group, "left_anti")
-    bounds = broadcast_if_small(pair_bounds(spark, rest, group))
+    bounds = stored(pair_bounds(spark, rest, group), "pair-bounds")
     sized = rest.join(bounds, group).withColumn(
-        "side", F.greatest(F.lit(1).cast("bigint"), F.ceil(F.sqrt(F.col("bound").cast("double"))).cast("bigint"))
+        "side", F.greatest(F.lit(1).cast("bigint"), F.ceil(F.sqrt(F.col("bound").cast("double"))).cast("bigint") + 1)
     )
     cells = sized.select(
         *group, "id", "x", "y", "bound",
@@ -361,7 +364,7 @@ def _closest_pair_overall(spark: SparkSession, pts: DataFrame) -> DataFrame:
         "id", "x", "y", floor_div(F.col("x"), side).alias("cx"), floor_div(F.col("y"), side).alias("cy")
     )
     near = _near_pairs(cells, [], F.lit(bound["bound"]))
-    return _min_pair(near, []).select(*PAIR_COLUMNS)
+    return _min_pair(near, []).select(*PAIR_COLUMNS).where("id_a IS NOT NULL")
 
 
 # ---------------------------------------------------------------- cell spreading
@@ -401,11 +404,5 @@ def _spread(points: DataFrame, offsets, bounds) -> DataFrame:
 
 def shared_cells(points: DataFrame, bounds: tuple[int, int] | None = None) -> DataFrame:
     """Cells visited by two or more distinct points spreading one Moore step: ``(cx, cy, ids)``."""
-    visits = _spread(points, [(0, 0), *MOORE_OFFSETS], bounds).distinct()
-    per_cell = visits.groupBy("cx", "cy").agg(F.count(F.lit(1)).alias("n"))
-    crowded = per_cell.where(F.col("n") >= 2).select("cx", "cy")
-    return (
-        visits.join(crowded, ["cx", "cy"], "left_semi")
-        .groupBy("cx", "cy")
-        .agg(F.array_sort(F.collect_list("id")).alias("ids"))
-    )
+    visits = _spread(points, [(0, 0), *MOORE_OFFSETS], bounds)
+    return visits.groupBy("cx", "cy").agg(F.array_sort(F.collect_list("id")).alias("ids")).where(F.size("ids") >= 2)

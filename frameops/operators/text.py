@@ -20,7 +20,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from frameops.functions.columns import TOKEN_SEPARATOR_RUN
-from frameops.operators.joins import broadcast_if_small
 
 
 def token_array(line: Column) -> Column:
@@ -61,7 +60,7 @@ def keyword_occurrences(lines: DataFrame, keywords: DataFrame) -> DataFrame:
     ``line_no``, identical text); they collapse here.
     """
     tokens = tokenize(lines)
-    kw = broadcast_if_small(keywords.select(F.col("keyword").alias("token")))
+    kw = keywords.select(F.col("keyword").alias("token"))
     matched = tokens.join(kw, "token", "left_semi")
     # The token is fixed by (doc_id, line_no, pos), so a plain distinct over all four
     # columns drops the copies with a hash aggregate, without sorting.
@@ -84,7 +83,7 @@ def keyword_counts_by_list(lines: DataFrame, keyword_lists: DataFrame) -> DataFr
     so a keyword in many lists is not counted many times.
     """
     counts = keyword_counts(lines, keyword_set(keyword_lists))
-    members = broadcast_if_small(list_memberships(keyword_lists))
+    members = list_memberships(keyword_lists)
     return members.join(counts, "keyword").select("list_id", "keyword", "doc_id", "tf")
 
 
@@ -114,15 +113,10 @@ def posting_line(keyword: Column, postings: Column) -> Column:
     )
 
 
-def keyword_file_stats(lines: DataFrame, keywords: DataFrame, rsd: float = 0.005) -> DataFrame:
-    """``(keyword, matches, files)``: exact matches, approximate distinct file count.
+def keyword_file_stats(lines: DataFrame, keywords: DataFrame) -> DataFrame:
+    """``(keyword, matches, files)``: matches and distinct files of each keyword.
 
-    ``files`` comes from a HyperLogLog++ sketch with relative standard
-    deviation ``rsd`` and is never reported above ``matches``.
+    Both are exact: one row for each keyword and file is all that is shuffled.
     """
-    occ = keyword_occurrences(lines, keywords)
-    agg = occ.groupBy("keyword").agg(
-        F.count(F.lit(1)).alias("matches"),
-        F.approx_count_distinct("doc_id", rsd).alias("files"),
-    )
-    return agg.select("keyword", "matches", F.least("files", "matches").alias("files"))
+    per_file = keyword_occurrences(lines, keywords).groupBy("keyword", "doc_id").agg(F.count(F.lit(1)).alias("n"))
+    return per_file.groupBy("keyword").agg(F.sum("n").alias("matches"), F.count(F.lit(1)).alias("files"))

@@ -81,11 +81,11 @@ def closest_pair_from_file(spark: SparkSession, path: str, rejects_dir: str | No
 
 
 def best_routes_from_files(
-    spark: SparkSession, routes_path: str, places_path: str, k: int = 10
+    spark: SparkSession, routes_path: str, places_path: str, k: int = 10, one_character_stops: bool = False
 ) -> DataFrame:
     """The ``k`` shortest valid itineraries of a route file scored against a location file:
     ``(route_id, itinerary, n_stops, length)``."""
     places = latest_locations(read_locations(spark, places_path).rows)
-    scored = R.score_routes(read_routes(spark, routes_path), places)
+    scored = R.score_routes(read_routes(spark, routes_path, one_character_stops=one_character_stops), places)
     valid = R.valid_scored_routes(scored)
     return R.shortest_routes(spark, valid, k).select("route_id", "itinerary", "n_stops", "length")

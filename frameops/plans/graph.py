@@ -211,6 +211,25 @@ def shortest_distance_job(
     return ask.join(found, ["source", "target"], "left")
 
 
+def shortest_path_job(
+    spark: SparkSession,
+    tables_dir: str,
+    source: str = DEFAULT_SOURCE,
+    target: str = DEFAULT_TARGET,
+    rejects_dir: str | None = None,
+) -> DataFrame:
+    """Parse adjacency lines, write rejects aside, report the vertices along a path of least
+    total weight: ``(seq, vertex, distance)`` with ``seq`` 0 at the source.
+
+    There are no rows if there is no path. Fails with ``NegativeCycleError``
+    when a negative cycle is reachable from ``source``.
+    """
+    parsed = _adjacency_rows(spark, tables_dir)
+    out = rejects_dir or os.path.join(run_folder(spark, "shortest-path"), "rejects")
+    parsed.rejects.write.mode("overwrite").parquet(out)
+    return G.path_to(G.frontier_distances(spark, G.least_weight_edges(parsed.rows), [source]), target)
+
+
 # ---------------------------------------------------------------- oracle SQL (DuckDB)
 
 

@@ -38,7 +38,7 @@ def corpus_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
 def keyword_counts_all_lists(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``(list_id, keyword, doc_id, tf)`` for every keyword list, in one corpus pass."""
     return T.keyword_counts_by_list(
-        corpus_rows(spark, tables_dir), read_table(spark, tables_dir, "keyword_lists", spread=False)
+        corpus_rows(spark, tables_dir), read_table(spark, tables_dir, "keyword_lists")
     )
 
 
@@ -61,7 +61,7 @@ def keyword_index_all_lists(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Posting lines of every list, written per list and read back: ``(list_id, keyword, line)``."""
     out_dir = run_folder(spark, "keyword-index-all-lists")
     write_keyword_index_all_lists(spark, tables_dir, out_dir)
-    back = spark.read.text(out_dir).withColumnRenamed("value", "line")
+    back = spark.read.schema("line string, list_id string").text(out_dir)
     return back.select(
         F.col("list_id").cast("bigint").alias("list_id"),
         F.substring_index("line", "\t", 1).alias("keyword"),
@@ -81,7 +81,7 @@ def keyword_index_job(
     read back and returned as ``(keyword, line)``.
     """
     out = out_dir or run_folder(spark, f"keyword-index-{list_id}")
-    keywords = T.keyword_set(read_table(spark, tables_dir, "keyword_lists", spread=False), list_id)
+    keywords = T.keyword_set(read_table(spark, tables_dir, "keyword_lists"), list_id)
     counts = T.keyword_counts(corpus_rows(spark, tables_dir), keywords)
     postings = T.keyword_postings(counts)
     lines = postings.select("keyword", T.posting_line(F.col("keyword"), F.col("postings")).alias("line"))
@@ -92,16 +92,11 @@ def keyword_index_job(
 def approx_keyword_file_counts(
     spark: SparkSession, tables_dir: str, list_id: int = DEFAULT_LIST_ID
 ) -> DataFrame:
-    """``(keyword, matches, files)`` for one list: exact matches, sketched file counts."""
-    keywords = T.keyword_set(read_table(spark, tables_dir, "keyword_lists", spread=False), list_id)
+    """``(keyword, matches, files)`` for one list: matches and files."""
+    keywords = T.keyword_set(read_table(spark, tables_dir, "keyword_lists"), list_id)
     return T.keyword_file_stats(corpus_rows(spark, tables_dir), keywords)
 
 
-def output_folder_listing(path: str) -> list[str]:
-    """Names of the part files of a written text output, in order."""
-    return sorted(f for f in os.listdir(path) if f.startswith("part-"))
-
-
 _LINES_SQL = r"""
 lines AS (SELECT DISTINCT ON (file_name, line_no) file_name, line_no, line FROM corpus_lines),
 tokens AS (

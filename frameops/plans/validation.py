@@ -52,7 +52,7 @@ def parse_error_report(
     """
     path = quarantine_dir or os.path.join(run_folder(spark, "parse-errors"), "quarantine")
     write_parse_error_report(spark, tables_dir, path)
-    return spark.read.parquet(path).select("source_table", "line_id", "reason")
+    return spark.read.schema("line_id bigint, reason string, source_table string").parquet(path).select("source_table", "line_id", "reason")
 
 
 # DuckDB statement listing the rejected (source_table, line_id) keys; reasons are free text.

@@ -12,7 +12,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -39,10 +39,16 @@ def run_folder(spark: SparkSession, name: str) -> str:
     return os.path.join(checkpoint_root(spark), "frameops-runs", f"{name}-{uuid.uuid4().hex[:12]}")
 
 
-def remove_folder(spark: SparkSession, path: str) -> None:
-    """Delete a folder this library created earlier in the same run, on any Hadoop file system."""
-    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(jpath, True)
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written below the checkpoint root and read back.
+
+    Its lineage ends there, what made it runs once however often it is used,
+    and joins to it are planned by its true size and can split skewed keys.
+    """
+    spark = df.sparkSession
+    path = run_folder(spark, name)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def default_parallelism(spark: SparkSession) -> int:

@@ -51,14 +51,15 @@ def read_locations(spark: SparkSession, path: str) -> Parsed:
     return parse_place_lines(read_line_files(spark, path))
 
 
-def read_routes(spark: SparkSession, path: str, batch: int = 0) -> DataFrame:
-    """One itinerary of space-separated stop names per line -> ``(route_id, batch, stops)``.
+def read_routes(spark: SparkSession, path: str, batch: int = 0, one_character_stops: bool = False) -> DataFrame:
+    """One itinerary per line -> ``(route_id, batch, stops)``.
 
-    The route id is the line id; every route gets the given ``batch``.
+    Stop names are separated by spaces, or are single characters with nothing
+    between them if ``one_character_stops`` is set. The route id is the line id; every route gets the given ``batch``.
     """
     return read_line_files(spark, path).select(
         F.col("line_id").alias("route_id"), F.lit(batch).cast("int").alias("batch"),
-        route_stops_column().alias("stops"),
+        route_stops_column(one_character_stops=one_character_stops).alias("stops"),
     )
 
 

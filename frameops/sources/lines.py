@@ -159,24 +159,22 @@ def latest_locations(places: DataFrame) -> DataFrame:
     return latest.select("loc_id", F.col("p.x").alias("x"), F.col("p.y").alias("y"))
 
 
-def route_stops_column(line_col: str = "line"):
-    """Stops of an itinerary: the trimmed line split on runs of spaces; blank gives none."""
+def route_stops_column(line_col: str = "line", one_character_stops: bool = False):
+    """Stops of an itinerary: the trimmed line split on runs of spaces; blank gives none.
+
+    With ``one_character_stops``, every character is a stop.
+    """
     text = strip_ws(F.col(line_col))
     return F.when(F.col(line_col).isNull() | (text == F.lit("")), F.array().cast("array<string>")).otherwise(
-        F.split(text, " +")
+        F.split(text, "" if one_character_stops else " +")
     )
 
 
 def parse_route_lines(routes: DataFrame) -> DataFrame:
     """``route_lines`` -> ``(route_id, batch, stops)`` with one row per route id.
 
-    A repeated route id is an exact copy of the whole row, so a whole-row
-    distinct (a hash aggregate, no sort) keeps exactly one copy.
+    A repeated route id is an exact copy of the whole row. Rows are grouped by
+    that id alone, so whatever works on a route next finds it in one place.
     """
-    distinct = routes.select("route_id", "batch", "line").distinct()
+    distinct = routes.select("route_id", "batch", "line").dropDuplicates(["route_id"])
     return distinct.select("route_id", "batch", route_stops_column().alias("stops"))
-
-
-def distinct_corpus_lines(corpus: DataFrame) -> DataFrame:
-    """One row per ``(file_name, line_no)``; re-ingested copies are identical and count once."""
-    return corpus.distinct()

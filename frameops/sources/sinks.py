@@ -43,6 +43,6 @@ def read_corpus_files(spark: SparkSession, path: str) -> DataFrame:
     """
     raw = spark.read.text(path).select(
         F.col("value").alias("line"),
-        F.url_decode(F.col("_metadata.file_name")).alias("doc_id"),
+        F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))).alias("doc_id"),
     )
     return raw.select("doc_id", F.monotonically_increasing_id().alias("line_no"), "line")

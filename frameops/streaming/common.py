@@ -53,11 +53,14 @@ def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
 
 
 def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Read everything written by ``write_batch``; an absent sink reads as empty."""
+    """Read everything written by ``write_batch``; a sink that nothing was written to yet reads as empty."""
+    schema = f"{schema}, batch_id bigint"
     try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return spark.createDataFrame([], f"{schema}, batch_id bigint")
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
 
 
 def run_foreach_batch(

@@ -12,8 +12,8 @@ the current result:
 * ``count_triangles``         -- each batch's new distinct edges are checked against
   the stored edge set and the triangles they close are counted once each
   (a triangle is credited to its least new edge).
-* ``merge_grid_cells``        -- each batch is upserted into the merged cell table,
-  rewriting only the frames it touches.
+* ``merge_grid_cells``        -- each batch is merged and added to the cell table, which
+  settles corrections on read.
 * ``score_routes``            -- each batch's routes are validated and scored against
   the locations; valid candidates are logged per batch and the least route id
   per itinerary is chosen on read, so a late route with a smaller id wins.
@@ -33,9 +33,9 @@ from pyspark.sql.types import TimestampType
 from frameops.operators import graph as G
 from frameops.operators import grid as W
 from frameops.operators import routes as R
-from frameops.operators.joins import broadcast_if_small
 from frameops.operators.text import token_array
 from frameops.plans.grid import merge_into_cell_table
+from frameops.session import stored
 from frameops.sources.lines import parse_edge_lines, route_stops_column
 from frameops.streaming.common import parquet_stream, read_batches, run_foreach_batch, write_batch
 
@@ -97,7 +97,7 @@ def count_keywords(
         F.col("file_name").alias("doc_id"), "line_no", *day,
         F.posexplode(token_array(F.col("line"))).alias("pos", "token"),
     )
-    kw = broadcast_if_small(keywords.select(F.col("keyword").alias("token")).distinct())
+    kw = keywords.select(F.col("keyword").alias("token")).distinct()
     matched = tokens.join(kw, "token", "left_semi").dropDuplicates(["doc_id", "line_no", "pos"])
     keys = ["token", "doc_id", *(["day"] if by_day else [])]
     running = matched.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")).withColumnRenamed("token", "keyword")
@@ -188,10 +188,13 @@ def count_triangles(
         parsed = parse_edge_lines(batch)
         write_batch(parsed.rejects, rejects_path, batch_id)
         simple = G.simple_edges(parsed.rows).where(F.col("lo") != F.col("hi"))
-        stored = read_batches(spark, edges_path, "lo bigint, hi bigint")
-        old = stored.where(F.col("batch_id") < F.lit(batch_id)).select("lo", "hi")
+        known = read_batches(spark, edges_path, "lo bigint, hi bigint")
+        old = known.where(F.col("batch_id") < F.lit(batch_id)).select("lo", "hi")
         new = simple.join(old, ["lo", "hi"], "left_anti").checkpoint()
-        delta = _new_triangles(new, old)
+        # A new triangle's stored edges all touch a vertex of a new edge.
+        touched = stored(new.select(F.explode(F.array("lo", "hi")).alias("vertex")).distinct(), "touched-vertices")
+        near = [old.join(touched.withColumnRenamed("vertex", end), end, "left_semi").select("lo", "hi") for end in ("lo", "hi")]
+        delta = _new_triangles(new, near[0].union(near[1]).distinct())
         write_batch(new, edges_path, batch_id)
         write_batch(delta, deltas_path, batch_id)
 

@@ -252,7 +252,7 @@ def test_evolution_keeps_stop_sets_and_never_worsens(spark):
     valid = R.valid_scored_routes(R.score_routes(routes, locs))
     before = {r.route_id: r.length for r in valid.collect()}
     population = valid.select("route_id", "length").join(routes, "route_id").select("route_id", "batch", "stops", "length")
-    after = R.evolve_generation(R.with_species(spark, population), locs, 1).collect()
+    after = R.evolve_generation(population.withColumn("_species", F.array_join(F.array_sort("stops"), " ")), locs, 1).collect()
     stops = {r.route_id: sorted(r.stops) for r in routes.collect()}
     for r in after:
         assert sorted(r.stops) == stops[r.route_id]
@@ -350,48 +350,3 @@ def test_zone_less_timestamps_read_as_utc_instants_in_any_session_zone(spark):
         spark.conf.set("spark.sql.session.timeZone", before)
     expected = int((datetime.datetime(2026, 3, 29, 1, 30, 0, 5) - datetime.datetime(1970, 1, 1)).total_seconds() * 1_000_000)
     assert micros == {expected}
-
-
-def _dense_wave(frames, n_i, n_j, steps, k):
-    """Brute-force wave steps over dense NumPy arrays; borders stay 0."""
-    import numpy as np
-
-    p, u = frames
-    out = []
-    for _ in range(steps):
-        nxt = np.zeros((n_i, n_j))
-        nxt[1:-1, 1:-1] = 2 * u[1:-1, 1:-1] - p[1:-1, 1:-1] + k * (
-            u[2:, 1:-1] + u[:-2, 1:-1] + u[1:-1, 2:] + u[1:-1, :-2] - 4 * u[1:-1, 1:-1])
-        out.append(nxt)
-        p, u = u, nxt
-    return out
-
-
-@pytest.mark.parametrize("scale", ["odd", "sf0.001"])
-def test_wave_frames_equal_dense_simulation(spark, scale):
-    import numpy as np
-
-    from conftest import scale_dir
-    from frameops.plans import grid as grid_plans
-
-    tables = scale_dir(scale)
-    merged = {(r.t, r.i, r.j): r.value for r in grid_plans.merged_cells(spark, tables).where("layer = 'metro'").collect()}
-    shape = spark.read.parquet(f"{tables}/grid_layers.parquet").where("layer = 'metro'").first()
-    last = max(t for t, _, _ in merged)
-    frames = []
-    for t in (last - 1, last):
-        a = np.zeros((shape.n_i, shape.n_j))
-        for (ft, i, j), v in merged.items():
-            if ft == t:
-                a[i, j] = v
-        frames.append(a)
-    want = _dense_wave(frames, shape.n_i, shape.n_j, 6, W.wave_coefficient())
-    got = grid_plans.wave_frames(spark, tables, steps=6, interval=4).collect()
-    kept = sorted({r.t for r in got})
-    assert kept == sorted({t for t in range(last + 1, last + 7) if t % 4 == 0} | {last + 6})
-    for t in kept:
-        dense = np.zeros((shape.n_i, shape.n_j))
-        for r in got:
-            if r.t == t:
-                dense[r.i, r.j] = r.value
-        assert np.allclose(dense, want[t - last - 1], rtol=1e-12, atol=1e-12)

@@ -45,7 +45,7 @@ def test_corpus_ingest_resumes_without_loss_or_duplicates(spark, tmp_path):
 def test_keyword_counts_resume_without_double_counting(spark, tmp_path):
     source, add = split_into(tmp_path, "corpus_lines", 3)
     counts, checkpoint = str(tmp_path / "counts"), str(tmp_path / "checkpoint")
-    keywords = T.keyword_set(read_table(spark, scale_dir("odd"), "keyword_lists", spread=False), text.DEFAULT_LIST_ID)
+    keywords = T.keyword_set(read_table(spark, scale_dir("odd"), "keyword_lists"), text.DEFAULT_LIST_ID)
     add()
     J.count_keywords(spark, source, keywords, counts, checkpoint)
     add()
@@ -71,7 +71,7 @@ def test_triangle_count_resumes(spark, tmp_path):
 def test_grid_merge_resumes_and_late_corrections_win(spark, tmp_path):
     source, add = split_into(tmp_path, "grid_cells", 3)
     table, rejects, checkpoint = str(tmp_path / "cells"), str(tmp_path / "rejects"), str(tmp_path / "checkpoint")
-    layers = read_table(spark, scale_dir("odd"), "grid_layers", spread=False)
+    layers = read_table(spark, scale_dir("odd"), "grid_layers")
     add()
     J.merge_grid_cells(spark, source, layers, table, rejects, checkpoint)
     add()
