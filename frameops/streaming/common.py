@@ -10,7 +10,8 @@ output instead of adding to it, which makes the sinks exactly-once.
 from __future__ import annotations
 
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +22,9 @@ from pyspark.sql.utils import AnalysisException
 from frameops.sources.tables import with_utc_instants
 
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+
+
 def stream_path(path: str) -> str:
     """A path the file stream source accepts: folders as they are, a single file as a
     one-file glob (the source lists folders, not files)."""
@@ -63,6 +67,22 @@ def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
         return spark.createDataFrame([], schema)
 
 
+@contextmanager
+def disk_backed_state(spark: SparkSession) -> Iterator[None]:
+    """Streams started within keep their state in RocksDB, unless the session names a state store itself.
+
+    Keys to de-duplicate by are never dropped, so their state outgrows an executor's heap.
+    """
+    if STATE_STORE in spark.conf.getAll:
+        yield
+        return
+    spark.conf.set(STATE_STORE, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        yield
+    finally:
+        spark.conf.unset(STATE_STORE)
+
+
 def run_foreach_batch(
     stream: DataFrame,
     handler: Callable[[DataFrame, int], None],

@@ -37,7 +37,7 @@ from frameops.operators.text import token_array
 from frameops.plans.grid import merge_into_cell_table
 from frameops.session import stored
 from frameops.sources.lines import parse_edge_lines, route_stops_column
-from frameops.streaming.common import parquet_stream, read_batches, run_foreach_batch, write_batch
+from frameops.streaming.common import disk_backed_state, parquet_stream, read_batches, run_foreach_batch, write_batch
 
 
 def utc_date(df: DataFrame, column: str):
@@ -61,15 +61,16 @@ def ingest_corpus(
     """
     lines = parquet_stream(spark, source, max_files_per_trigger)
     deduped = lines.dropDuplicates(["file_name", "line_no"])
-    query = (
+    writer = (
         deduped.writeStream.format("parquet")
         .option("path", table_path)
         .option("checkpointLocation", checkpoint)
         .outputMode("append")
         .trigger(availableNow=True)
-        .start()
     )
-    query.awaitTermination()
+    with disk_backed_state(spark):
+        query = writer.start()
+        query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
 
@@ -105,7 +106,8 @@ def count_keywords(
     def handle(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, counts_path, batch_id)
 
-    run_foreach_batch(running, handle, checkpoint, output_mode="update")
+    with disk_backed_state(spark):
+        run_foreach_batch(running, handle, checkpoint, output_mode="update")
 
 
 def read_keyword_counts(spark: SparkSession, counts_path: str, by_day: bool = False) -> DataFrame:
