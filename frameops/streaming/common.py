@@ -26,12 +26,10 @@ STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 
 
 def stream_path(path: str) -> str:
-    """A path the file stream source accepts: folders as they are, a single file as a
-    one-file glob (the source lists folders, not files)."""
-    if os.path.isfile(path):
-        folder, name = os.path.split(path)
-        return os.path.join(folder, f"[{name[0]}]{name[1:]}")
-    return path
+    """``path`` as a pattern that only it matches: the file stream source lists plain paths as
+    folders, but takes what a pattern matches, be it a folder or a single file."""
+    folder, name = os.path.split(path.rstrip("/"))
+    return os.path.join(folder, f"[{name[0]}]{name[1:]}")
 
 
 def parquet_stream(

@@ -1,8 +1,7 @@
-"""Physical plan checks for every query: no cartesian product or nested-loop join,
-and no Python UDF evaluation anywhere in the plan."""
+"""Checks of every plan that a query executes, jobs that write included: no cartesian product
+or nested-loop join, and no Python UDF."""
 
-import contextlib
-import io
+import json
 
 import pytest
 
@@ -16,14 +15,14 @@ QUERIES = [
     graph.triangles_by_apex, graph.triangle_listing, graph.triangles_per_vertex, graph.clustering_coefficients,
     graph.approx_triangle_count, graph.triangle_count_job, graph.shortest_distances,
     graph.multi_source_distances, graph.hop_distances, graph.distances_to_target, graph.relax_frontier,
-    graph.reachability_summary, graph.shortest_distance_job,
+    graph.reachability_summary, graph.shortest_distance_job, graph.shortest_path_job,
     spatial.point_extent, spatial.zone_extents, spatial.coincident_points, spatial.x_stripes,
     spatial.stripe_closest_pairs, spatial.closest_pair_per_group, spatial.pairs_within,
     spatial.closest_pair_job, spatial.approx_closest_pair, spatial.neighbor_cells, spatial.shared_cells,
     spatial.approx_x_quantiles,
     routes.route_legs, routes.valid_routes, routes.duplicate_routes, routes.route_rejections,
     routes.shortest_routes_per_batch, routes.approx_route_length_quantiles, routes.route_scoring_job,
-    routes.evolve_routes,
+    routes.replace_worst_routes, routes.evolve_routes,
     grid.grid_cell_merge, grid.grid_laplacian, grid.wave_next_frame, grid.frame_totals,
     grid.grid_frames_job,
     validation.parse_error_report,
@@ -31,14 +30,16 @@ QUERIES = [
     streams.edge_stream_triangles, streams.grid_cells_stream_merge, streams.route_scoring_stream,
 ]
 
-FORBIDDEN = ["CartesianProduct", "NestedLoopJoin", "BatchEvalPython", "ArrowEvalPython"]
+FORBIDDEN = ["CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython"]
 
 
 @pytest.mark.parametrize("query", QUERIES, ids=[q.__name__ for q in QUERIES])
-def test_plan_has_no_pairwise_join_or_python_udf(spark, query):
-    out = io.StringIO()
-    with contextlib.redirect_stdout(out):
-        query(spark, scale_dir("odd")).explain()
-    plan = out.getvalue()
-    assert "Physical Plan" in plan
-    assert not [f for f in FORBIDDEN if f in plan], plan
+def test_no_executed_plan_has_a_pairwise_join_or_python_udf(spark, event_log, query):
+    (log,) = event_log.iterdir()
+    before = log.stat().st_size
+    query(spark, scale_dir("odd")).write.format("noop").mode("overwrite").save()
+    with log.open() as events:
+        events.seek(before)
+        plans = [json.loads(line)["physicalPlanDescription"] for line in events if '"physicalPlanDescription"' in line and line.endswith("\n")]
+    assert plans
+    assert not [(f, plan) for plan in plans for f in FORBIDDEN if f in plan]
