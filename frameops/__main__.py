@@ -5,7 +5,7 @@
     spark-submit --py-files frameops.zip frameops/__main__.py triangles EDGES
     spark-submit --py-files frameops.zip frameops/__main__.py keyword-index CORPUS_DIR OUT_DIR KEYWORD [KEYWORD ...]
     spark-submit --py-files frameops.zip frameops/__main__.py closest-pair POINTS
-    spark-submit --py-files frameops.zip frameops/__main__.py best-routes ROUTES PLACES [--k K]
+    spark-submit --py-files frameops.zip frameops/__main__.py best-routes ROUTES PLACES [--k K] [--one-character-stops]
 
 Each job prints its answer; ``--rejects DIR`` writes rejected input lines there.
 The session's ``spark.checkpoint.dir`` must name a folder shared by all executors.
@@ -43,6 +43,7 @@ def build_parser() -> argparse.ArgumentParser:
     p.add_argument("routes")
     p.add_argument("places")
     p.add_argument("--k", type=int, default=10)
+    p.add_argument("--one-character-stops", action="store_true")
     return parser
 
 
@@ -55,7 +56,7 @@ def run(spark: SparkSession, args: argparse.Namespace):
         return files.keyword_index_from_files(spark, args.corpus, args.out, args.keywords)
     if args.job == "closest-pair":
         return files.closest_pair_from_file(spark, args.points, args.rejects)
-    return files.best_routes_from_files(spark, args.routes, args.places, args.k)
+    return files.best_routes_from_files(spark, args.routes, args.places, args.k, args.one_character_stops)
 
 
 def main(argv: list[str] | None = None) -> int:

@@ -38,15 +38,16 @@ def is_blank(col: Column) -> Column:
 
 
 def squared_distance(x1: Column, y1: Column, x2: Column, y2: Column) -> Column:
-    """Exact squared planar distance of two integer points, as a long."""
-    dx = x1 - x2
-    dy = y1 - y2
-    return dx * dx + dy * dy
+    """Exact squared planar distance of two integer points, as a long; null if it does not fit."""
+    dx = F.try_subtract(x1, x2)
+    dy = F.try_subtract(y1, y2)
+    return F.try_add(F.try_multiply(dx, dx), F.try_multiply(dy, dy))
 
 
 def euclidean(x1: Column, y1: Column, x2: Column, y2: Column) -> Column:
-    """Planar distance of two points."""
-    return F.sqrt(squared_distance(x1, y1, x2, y2).cast("double"))
+    """Planar distance of two points, rounded only once unless they are very far apart."""
+    exact = F.sqrt(squared_distance(x1, y1, x2, y2).cast("double"))
+    return F.coalesce(exact, F.hypot(x1.cast("double") - x2.cast("double"), y1.cast("double") - y2.cast("double")))
 
 
 def floor_div(x: Column, size: Column | int) -> Column:

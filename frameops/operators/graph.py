@@ -196,6 +196,70 @@ def triangles_by_apex(simple: DataFrame, vertices: DataFrame) -> DataFrame:
     )
 
 
+def dense_edges(simple: DataFrame, least: int = 2) -> DataFrame:
+    """``(lo, hi)``: the largest set of edges that each lie in ``least`` or more triangles of that set.
+
+    Triangles are listed once. Every round drops those on an edge that is in
+    too few, which can leave other edges short, until none is.
+    """
+    if least < 1:
+        raise ValueError("least must be at least 1")
+    triangles = stored(triangle_listing(simple), "triangles")
+    sides = [("c", "b"), ("c", "a"), ("b", "a")]
+    while True:
+        edges = triangles.select(
+            F.inline(F.array(*[F.struct(F.col(lo).alias("lo"), F.col(hi).alias("hi")) for lo, hi in sides]))
+        )
+        counts = stored(edges.groupBy("lo", "hi").agg(F.count(F.lit(1)).alias("n")), "triangles-per-edge")
+        short = counts.where(F.col("n") < least)
+        if short.isEmpty():
+            return counts.select("lo", "hi")
+        for lo, hi in sides:
+            dropped = short.select(F.col("lo").alias(lo), F.col("hi").alias(hi))
+            triangles = triangles.join(dropped, [lo, hi], "left_anti")
+        triangles = stored(triangles, "triangles")
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """``(node, root)`` for every node of the links ``(a, b)``: ``root`` is the least node it is connected to.
+
+    Every round points each node's larger neighbours, and then its smaller
+    ones, to the least node around, until links form stars.
+    """
+
+    def pointed(edges: DataFrame, larger: bool) -> DataFrame:
+        """Edges ``(a, b)``, a > b, with the larger or the smaller neighbours of each node linked to its least one."""
+        around = edges.select(F.col("a").alias("node"), F.col("b").alias("near"))
+        if larger:
+            around = around.union(edges.select(F.col("b").alias("node"), F.col("a").alias("near")))
+        least = stored(around.groupBy("node").agg(F.least(F.min("near"), F.col("node")).alias("least")), "least-neighbours")
+        moved = around.join(least, "node")
+        if larger:
+            return moved.where("near > node").select(F.col("near").alias("a"), F.col("least").alias("b")).distinct()
+        kept = moved.where("near != least").select(F.col("near").alias("a"), F.col("least").alias("b"))
+        return kept.union(least.select(F.col("node").alias("a"), F.col("least").alias("b"))).distinct()
+
+    edges = stored(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "links")
+    summary = F.struct(F.count("*"), F.sum(F.hash("a", "b").cast("long")))
+    before = None
+    while (now := edges.agg(summary).first()[0]) != before:
+        before = now
+        edges = stored(pointed(stored(pointed(edges, True), "links"), False), "links")
+    return edges.select(F.col("a").alias("node"), F.col("b").alias("root")).union(edges.select("b", "b").distinct())
+
+
+def communities(edges: DataFrame) -> DataFrame:
+    """``(vertex, community, members)`` of vertices linked by edges ``(lo, hi)``; a community's id is its least vertex."""
+    placed = stored(
+        connected_components(edges.select(F.col("lo").alias("a"), F.col("hi").alias("b"))).select(
+            F.col("node").alias("vertex"), F.col("root").alias("community")
+        ),
+        "communities",
+    )
+    sizes = stored(placed.groupBy("community").agg(F.count(F.lit(1)).alias("members")), "community-sizes")
+    return placed.join(sizes, "community").select("vertex", "community", "members")
+
+
 def clustering_coefficients(simple: DataFrame, vertices: DataFrame) -> DataFrame:
     """``(vertex, degree, triangles, coefficient)``; coefficient is null below degree 2."""
     deg = vertex_degrees(simple).select("vertex", "degree")

@@ -19,6 +19,9 @@ Scaling notes:
   that radius, so only near pairs are ever formed. Coincident points are
   handled by grouping on ``(x, y)`` first, which keeps a location shared by
   many points from turning into a quadratic cell.
+* The k closest pairs and each point's nearest neighbour take the side of their
+  cells from how many pairs the cells hold, so that the pairs formed grow with
+  the number of points, however unevenly these lie.
 * Global ranks (equal-count stripes) come from range partitioning plus
   per-partition offsets; no window ever spans the whole table.
 """
@@ -30,7 +33,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
@@ -117,18 +120,12 @@ def global_rank(spark: SparkSession, df: DataFrame, order: Sequence[str], partit
     )
     pid = F.shiftright(F.col("_mid"), 33)
     local = F.col("_mid").bitwiseAND(F.lit((1 << 33) - 1))
-    counts = ranged.groupBy(pid.alias("pid")).agg(F.count(F.lit(1)).alias("n")).collect()
-    offsets: dict[int, int] = {}
-    running = 0
-    for row in sorted(counts, key=lambda r: r["pid"]):
-        offsets[row["pid"]] = running
-        running += row["n"]
-    if offsets:
-        offset_map = F.create_map(*[F.lit(v) for kv in offsets.items() for v in kv])
-        offset = offset_map[pid]
-    else:
-        offset = F.lit(0).cast("bigint")
-    return ranged.withColumn("rank", (offset + local).cast("bigint")).drop("_mid")
+    counts = ranged.groupBy(pid.alias("_pid")).agg(F.count(F.lit(1)).alias("_n"))
+    # One row per partition, so both the window and the broadcast are small.
+    earlier = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_pid", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
+    ranked = ranged.withColumn("_pid", pid).join(F.broadcast(offsets), "_pid")
+    return ranked.select(*df.columns, (F.col("_offset") + local).cast("bigint").alias("rank"))
 
 
 def x_stripes(spark: SparkSession, points: DataFrame, size: int = 3) -> DataFrame:
@@ -367,6 +364,131 @@ def _closest_pair_overall(spark: SparkSession, pts: DataFrame) -> DataFrame:
     return _min_pair(near, []).select(*PAIR_COLUMNS).where("id_a IS NOT NULL")
 
 
+# ---------------------------------------------------------------- k closest pairs, nearest neighbours
+
+PAIR_ORDER = ["d2", "x_a", "y_a", "x_b", "y_b", "id_a", "id_b"]
+# Points of one cell of this level may be too far apart for a squared distance of 64 bits.
+TOP_LEVEL = 32
+
+
+def _crowded_level(points: DataFrame, pairs: int) -> int:
+    """The least level, up to ``TOP_LEVEL``, at which cells hold ``pairs`` pairs of points between them.
+
+    Cells of a level are squares with a side of two to that power.
+    """
+
+    def held(level: int) -> float:
+        n = F.count(F.lit(1)).cast("double")
+        cells = points.groupBy(F.shiftright("x", level), F.shiftright("y", level)).agg((n * (n - 1) / 2).alias("pairs"))
+        return cells.agg(F.sum("pairs")).first()[0] or 0
+
+    low, high = 0, TOP_LEVEL
+    while low < high:
+        middle = (low + high) // 2
+        if held(middle) >= pairs:
+            high = middle
+        else:
+            low = middle + 1
+    return low
+
+
+def _first_coincident_pairs(spark: SparkSession, points: DataFrame, k: int) -> DataFrame:
+    """The first ``k`` pairs of coincident points, by location and then by ids.
+
+    Each point is paired only with as many of those after it as still count,
+    so a location that very many points share gives no more than ``k`` pairs.
+    """
+    n = F.col("n").cast("double")
+    earlier = Window.orderBy("x", "y").rowsBetween(Window.unboundedPreceding, -1)
+    # Every shared location has a pair, so k of them are enough.
+    shared = points.groupBy("x", "y").agg(F.count(F.lit(1)).alias("n")).where("n > 1").orderBy("x", "y").limit(k)
+    shared = shared.select(
+        "x", "y", "n",
+        F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("first"),
+        F.coalesce(F.sum(n * (n - 1) / 2).over(earlier), F.lit(0.0)).alias("before"),
+    ).where(F.col("before") < k)
+    ranked = stored(
+        global_rank(spark, points.join(stored(shared, "shared-locations"), ["x", "y"]), ["x", "y", "id"]), "coincident-points"
+    )
+    place = (F.col("rank") - F.col("first")).cast("double")
+    open_pairs = F.lit(k) - F.col("before") - (place * n - place * (place + 1) / 2)
+    partners = F.least(n - 1 - place, open_pairs).cast("bigint")
+    a = ranked.select("id", "x", "y", "rank", partners.alias("partners")).where("partners > 0").select(
+        F.struct("x", "y", "id").alias("a"), F.explode(F.sequence(F.col("rank") + 1, F.col("rank") + F.col("partners"))).alias("rank")
+    )
+    b = ranked.select("rank", F.struct("x", "y", "id").alias("b"))
+    return a.join(b, "rank").select(*_pair_columns(F.col("a"), F.col("b")))
+
+
+def k_closest_pairs(spark: SparkSession, points: DataFrame, k: int) -> DataFrame:
+    """``rank + pair``: the ``k`` closest pairs of distinct points, or all pairs if there are fewer.
+
+    A pair whose squared distance does not fit into 64 bits does not count.
+    """
+    if k < 1:
+        raise ValueError("k must be at least 1")
+    pts = stored(points.select("id", "x", "y"), "points")
+    level = _crowded_level(pts, k)
+    if level == 0:
+        pairs = _first_coincident_pairs(spark, pts, k)
+    else:
+        # Points of one cell are at most its diagonal apart, so k pairs are within that distance.
+        max_d2 = LARGEST_D2 if level == TOP_LEVEL else 2 * ((1 << level) - 1) ** 2
+        pairs = _near_pairs(_cells(pts, math.isqrt(max_d2) + 1), [], F.lit(max_d2))
+    ranked = global_rank(spark, stored(pairs, "near-pairs"), PAIR_ORDER)
+    return ranked.where(F.col("rank") < k).select((F.col("rank") + 1).cast("int").alias("rank"), *PAIR_COLUMNS)
+
+
+def nearest_neighbors(spark: SparkSession, points: DataFrame) -> DataFrame:
+    """``(id, x, y, near_id, near_x, near_y, d2, distance)``: the nearest other point of every point.
+
+    Ties go to the neighbour first in ``(x, y, id)`` order. A point has no row
+    if no squared distance to another fits into 64 bits.
+
+    Points look for neighbours in the cells around them. Those that find none
+    within a cell's side look again among cells four times as wide; they are
+    few in any cell, as none has another point near it.
+    """
+    pts = stored(points.select("id", "x", "y"), "points")
+    places = stored(pts.groupBy("x", "y").agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("n")), "locations")
+    shared = places.where("n > 1").select("x", "y", F.col("id").alias("id1"))
+    at_shared = stored(pts.join(shared, ["x", "y"]), "coincident-points")
+    second = stored(at_shared.where("id > id1").groupBy("x", "y").agg(F.min("id").alias("id2")), "second-points")
+    near_id = F.when(F.col("id") == F.col("id1"), F.col("id2")).otherwise(F.col("id1"))
+    found = at_shared.join(second, ["x", "y"]).select(
+        "id", "x", "y", near_id.alias("near_id"), F.col("x").alias("near_x"), F.col("y").alias("near_y"),
+        F.lit(0).cast("bigint").alias("d2"),
+    )
+
+    waiting = places.where("n = 1").select("id", "x", "y")
+    around = F.array(*[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy")) for dx, dy in [(0, 0), *MOORE_OFFSETS]])
+    level = max(1, _crowded_level(places, 4 * places.count() + 1) - 1)
+    while not waiting.isEmpty():
+        cx, cy = F.shiftright("x", level), F.shiftright("y", level)
+        probe = waiting.select(
+            F.struct("id", "x", "y").alias("p"),
+            F.inline(F.transform(around, lambda o: F.struct((cx + o["dx"]).alias("cx"), (cy + o["dy"]).alias("cy")))),
+        )
+        target = places.select(F.struct("x", "y", "id").alias("q"), cx.alias("cx"), cy.alias("cy"))
+        d2 = squared_distance(F.col("p.x"), F.col("p.y"), F.col("q.x"), F.col("q.y"))
+        # A point meets itself too, so that it stays in the table when it meets no other.
+        other = F.when(d2 > 0, F.struct(d2.alias("d2"), F.col("q.x"), F.col("q.y"), F.col("q.id")))
+        tried = probe.join(target, ["cx", "cy"]).groupBy("p.id", "p.x", "p.y").agg(F.min(other).alias("near"))
+        tried = stored(tried, "nearest")
+        settled = F.coalesce(F.col("near.d2") <= min(1 << 2 * level, LARGEST_D2), F.lit(False))
+        found = found.unionByName(
+            tried.where(settled).select(
+                "id", "x", "y", F.col("near.id").alias("near_id"), F.col("near.x").alias("near_x"),
+                F.col("near.y").alias("near_y"), F.col("near.d2").alias("d2"),
+            )
+        )
+        if level == TOP_LEVEL:
+            break
+        waiting = tried.where(~settled).select("id", "x", "y")
+        level = min(level + 2, TOP_LEVEL)
+    return found.withColumn("distance", F.sqrt(F.col("d2").cast("double")))
+
+
 # ---------------------------------------------------------------- cell spreading
 
 

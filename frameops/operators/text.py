@@ -16,10 +16,12 @@ number of matching documents; ``keyword_counts`` is the unbounded form.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from frameops.functions.columns import TOKEN_SEPARATOR_RUN
+from frameops.operators.spatial import global_rank
+from frameops.session import stored
 
 
 def token_array(line: Column) -> Column:
@@ -120,3 +122,45 @@ def keyword_file_stats(lines: DataFrame, keywords: DataFrame) -> DataFrame:
     """
     per_file = keyword_occurrences(lines, keywords).groupBy("keyword", "doc_id").agg(F.count(F.lit(1)).alias("n"))
     return per_file.groupBy("keyword").agg(F.sum("n").alias("matches"), F.count(F.lit(1)).alias("files"))
+
+
+def tf_idf(counts: DataFrame, term: str, files: int) -> DataFrame:
+    """``counts`` ``(<term>, doc_id, tf)`` with ``score``: ``tf * ln(files / files with the term)``, in millionths.
+
+    ``counts`` is read twice, so it should be a stored table.
+    """
+    spread = stored(counts.groupBy(term).agg(F.count(F.lit(1)).alias("df")), "files-per-term")
+    score = F.col("tf") * F.log(F.lit(float(files)) / F.col("df"))
+    return counts.join(spread, term).select(*counts.columns, F.round(score, 6).alias("score"))
+
+
+def ranked_files(spark: SparkSession, counts: DataFrame, members: DataFrame, files: int) -> DataFrame:
+    """``(list_id, doc_id, score, rank)``: files by the summed TF-IDF of the keywords of each list.
+
+    ``counts`` holds ``(keyword, doc_id, tf)`` and ``members`` ``(list_id, keyword)``.
+    Scores are summed in whole millionths, so their order does not depend on
+    that of the sum. Ranks come from range partitions, so no task holds all
+    files of a list.
+    """
+    weighed = tf_idf(stored(counts, "keyword-counts"), "keyword", files)
+    micros = F.round(F.col("score") * 1_000_000).cast("bigint")
+    scores = weighed.join(members, "keyword").groupBy("list_id", "doc_id").agg((-F.sum(micros)).alias("below"))
+    ranked = global_rank(spark, stored(scores, "file-scores"), ["list_id", "below", "doc_id"])
+    first = ranked.groupBy("list_id").agg(F.min("rank").alias("first"))
+    return ranked.join(first, "list_id").select(
+        "list_id", "doc_id", (-F.col("below") / 1_000_000.0).alias("score"),
+        (F.col("rank") - F.col("first") + 1).cast("int").alias("rank"),
+    )
+
+
+def key_terms(lines: DataFrame, files: int, k: int = 10) -> DataFrame:
+    """``(doc_id, rank, token, tf, score)``: the ``k`` tokens of each file with the highest TF-IDF.
+
+    ``lines`` must hold each line once.
+    """
+    if k < 1:
+        raise ValueError("k must be at least 1")
+    counts = tokenize(lines).groupBy("token", "doc_id").agg(F.count(F.lit(1)).alias("tf"))
+    order = Window.partitionBy("doc_id").orderBy(F.desc("score"), "token")
+    ranked = tf_idf(stored(counts, "token-counts"), "token", files).withColumn("rank", F.row_number().over(order))
+    return ranked.where(F.col("rank") <= k).select("doc_id", "rank", "token", "tf", "score")

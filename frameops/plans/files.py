@@ -17,6 +17,7 @@ from frameops.operators import graph as G
 from frameops.operators import routes as R
 from frameops.operators import spatial as S
 from frameops.operators import text as T
+from frameops.session import stored
 from frameops.sources.files import (
     read_corpus,
     read_edge_list,
@@ -29,6 +30,27 @@ from frameops.sources.lines import Parsed, latest_locations
 from frameops.sources.sinks import read_lines, write_sorted_lines
 
 
+def itinerary_lengths_from_files(
+    spark: SparkSession,
+    routes_path: str,
+    places_path: str,
+    one_character_stops: bool = False,
+    rejects_dir: str | None = None,
+) -> DataFrame:
+    """Length of every distinct valid itinerary of a route file: ``(itinerary, length)``.
+
+    Invalid and repeated itineraries go to ``rejects_dir`` as ``(route_id, reason)``,
+    with their line's id. An itinerary is given as the file spells it, with single spaces.
+    """
+    places = latest_locations(read_locations(spark, places_path).rows)
+    scored = R.score_routes(read_routes(spark, routes_path, one_character_stops=one_character_stops), places)
+    checked = stored(R.route_checks(scored), "checked-routes")
+    if rejects_dir:
+        checked.where("reason IS NOT NULL").select("route_id", "reason").write.mode("overwrite").parquet(rejects_dir)
+    itinerary = F.replace("itinerary", F.lit(" "), F.lit("")) if one_character_stops else F.col("itinerary")
+    return checked.where("reason IS NULL").select(itinerary.alias("itinerary"), "length")
+
+
 def _set_aside(parsed: Parsed, rejects_dir: str | None) -> None:
     if rejects_dir:
         parsed.rejects.write.mode("overwrite").parquet(rejects_dir)

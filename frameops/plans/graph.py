@@ -116,6 +116,20 @@ def triangle_count_job(
     return G.triangle_total(G.simple_edges(parsed.rows))
 
 
+def dense_communities_job(
+    spark: SparkSession, tables_dir: str, least: int = 2, rejects_dir: str | None = None
+) -> DataFrame:
+    """Parse the edge list, write rejected lines aside, and find tightly knit groups of vertices.
+
+    All edges of a group lie in ``least`` or more triangles within it. Returns
+    ``(vertex, community, members)`` for the vertices in groups.
+    """
+    parsed = _edge_rows(spark, tables_dir)
+    out = rejects_dir or os.path.join(run_folder(spark, "dense-communities"), "rejects")
+    parsed.rejects.write.mode("overwrite").parquet(out)
+    return G.communities(G.dense_edges(G.simple_edges(parsed.rows), least))
+
+
 # ---------------------------------------------------------------- weighted, directed
 
 

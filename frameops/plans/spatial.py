@@ -20,6 +20,7 @@ from frameops.sources.tables import read_table
 
 DEFAULT_RADIUS = 2
 DEFAULT_STRIPE = 3
+DEFAULT_PAIRS = 10_000
 DEFAULT_QUANTILES = tuple(round(0.01 * k, 2) for k in range(1, 100))
 
 
@@ -80,6 +81,16 @@ def approx_closest_pair(spark: SparkSession, tables_dir: str) -> DataFrame:
     return S.closest_pairs(spark, _points(spark, tables_dir).select("id", "x", "y"))
 
 
+def k_closest_pairs(spark: SparkSession, tables_dir: str, k: int = DEFAULT_PAIRS) -> DataFrame:
+    """The ``k`` closest pairs of the whole table, ranked from 1: ``(rank, pair)``."""
+    return S.k_closest_pairs(spark, _points(spark, tables_dir), k)
+
+
+def nearest_neighbors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The nearest other point of every point: ``(id, x, y, near_id, near_x, near_y, d2, distance)``."""
+    return S.nearest_neighbors(spark, _points(spark, tables_dir))
+
+
 def neighbor_cells(spark: SparkSession, tables_dir: str, kind: str = "moore") -> DataFrame:
     """Adjacent cells of each point within the point set's bounds: ``(id, cx, cy)``."""
     return S.neighbor_cells(_points(spark, tables_dir), kind)
@@ -148,6 +159,20 @@ WHERE (p.x - q.x) * (p.x - q.x) + (p.y - q.y) * (p.y - q.y) <= {DEFAULT_RADIUS *
 CLOSEST_PAIR_SQL = f"""WITH {POINTS_CTE}
 SELECT {_PAIR_SELECT} FROM pts p JOIN pts q ON {_BEFORE} ORDER BY {_PAIR_ORDER} LIMIT 1"""
 
+K_CLOSEST_PAIRS_SQL = f"""WITH {POINTS_CTE},
+pairs AS (SELECT {_PAIR_SELECT} FROM pts p JOIN pts q ON {_BEFORE} ORDER BY {_PAIR_ORDER} LIMIT {DEFAULT_PAIRS})
+SELECT CAST(row_number() OVER (ORDER BY {_PAIR_ORDER}) AS INTEGER) AS rank, * FROM pairs"""
+
+NEAREST_NEIGHBORS_SQL = f"""WITH {POINTS_CTE},
+best AS (
+    SELECT p.id, p.x, p.y, min({{'d2': (p.x - q.x) * (p.x - q.x) + (p.y - q.y) * (p.y - q.y),
+                                'x': q.x, 'y': q.y, 'id': q.id}}) AS near
+    FROM pts p JOIN pts q ON p.id <> q.id GROUP BY ALL
+)
+SELECT id, x, y, near.id AS near_id, near.x AS near_x, near.y AS near_y, near.d2 AS d2,
+       sqrt(CAST(near.d2 AS DOUBLE)) AS distance
+FROM best"""
+
 _MOORE = "VALUES (-1, -1), (-1, 0), (-1, 1), (0, -1), (0, 1), (1, -1), (1, 0), (1, 1)"
 
 NEIGHBOR_CELLS_SQL = f"""WITH {POINTS_CTE},

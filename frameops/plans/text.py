@@ -18,6 +18,7 @@ from frameops.sources.sinks import read_lines, write_sorted_lines, write_sorted_
 from frameops.sources.tables import read_table
 
 DEFAULT_LIST_ID = 1000
+DEFAULT_TERMS = 10
 
 
 def corpus_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -97,6 +98,22 @@ def approx_keyword_file_counts(
     return T.keyword_file_stats(corpus_rows(spark, tables_dir), keywords)
 
 
+def _file_count(spark: SparkSession, tables_dir: str) -> int:
+    return corpus_rows(spark, tables_dir).select("doc_id").distinct().count()
+
+
+def file_ranking_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Files ranked for every keyword list, rare keywords weighing more: ``(list_id, doc_id, score, rank)``."""
+    keyword_lists = read_table(spark, tables_dir, "keyword_lists")
+    counts = T.keyword_counts(corpus_rows(spark, tables_dir), T.keyword_set(keyword_lists))
+    return T.ranked_files(spark, counts, T.list_memberships(keyword_lists), _file_count(spark, tables_dir))
+
+
+def key_terms_per_file(spark: SparkSession, tables_dir: str, k: int = DEFAULT_TERMS) -> DataFrame:
+    """The ``k`` terms that set each file apart from the others: ``(doc_id, rank, token, tf, score)``."""
+    return T.key_terms(corpus_rows(spark, tables_dir).distinct(), _file_count(spark, tables_dir), k)
+
+
 _LINES_SQL = r"""
 lines AS (SELECT DISTINCT ON (file_name, line_no) file_name, line_no, line FROM corpus_lines),
 tokens AS (
@@ -153,3 +170,31 @@ kw AS (SELECT DISTINCT keyword FROM keyword_lists
 SELECT token AS keyword, count(*) AS matches, count(DISTINCT file_name) AS files
 FROM tokens WHERE token IN (SELECT keyword FROM kw) GROUP BY 1
 """
+
+FILE_RANKING_JOB_SQL = rf"""
+WITH counts AS ({KEYWORD_COUNTS_ALL_LISTS_SQL}),
+spread AS (SELECT keyword, count(DISTINCT doc_id) AS df FROM counts GROUP BY 1),
+scores AS (
+    SELECT list_id, doc_id, sum(CAST(round(
+        tf * ln((SELECT count(DISTINCT file_name) FROM corpus_lines) / df), 6) * 1000000 AS BIGINT)) AS micros
+    FROM counts JOIN spread USING (keyword) GROUP BY 1, 2
+)
+SELECT list_id, doc_id, CAST(micros AS DOUBLE) / 1000000 AS score,
+       CAST(row_number() OVER (PARTITION BY list_id ORDER BY micros DESC, doc_id) AS INTEGER) AS rank
+FROM scores
+"""
+
+KEY_TERMS_PER_FILE_SQL = rf"""
+WITH {_LINES_SQL},
+counts AS (SELECT file_name, token, count(*) AS tf FROM tokens WHERE token <> '' GROUP BY 1, 2),
+spread AS (SELECT token, count(*) AS df FROM counts GROUP BY 1),
+scores AS (
+    SELECT file_name, token, tf,
+           round(tf * ln((SELECT count(DISTINCT file_name) FROM corpus_lines) / df), 6) AS score
+    FROM counts JOIN spread USING (token)
+),
+ranked AS (
+    SELECT *, CAST(row_number() OVER (PARTITION BY file_name ORDER BY score DESC, token) AS INTEGER) AS rank FROM scores
+)
+SELECT file_name AS doc_id, rank, token, tf, score FROM ranked WHERE rank <= {DEFAULT_TERMS}
+"""

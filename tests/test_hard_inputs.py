@@ -74,7 +74,8 @@ def test_plus_signs_and_one_character_stops(spark, tmp_path):
 @pytest.mark.parametrize(
     "query",
     [
-        text.keyword_index_all_lists, validation.parse_error_report, graph.triangle_count_job, graph.shortest_path_job,
+        text.keyword_index_all_lists, text.file_ranking_job, text.key_terms_per_file, graph.dense_communities_job,
+        spatial.k_closest_pairs, spatial.nearest_neighbors, validation.parse_error_report, graph.triangle_count_job, graph.shortest_path_job,
         spatial.closest_pair_job, spatial.closest_pair_per_group, routes.route_rejections, routes.replace_worst_routes,
         routes.route_scoring_job, routes.evolve_routes, grid.grid_cell_merge,
     ],

@@ -12,6 +12,8 @@ from frameops.operators import graph as G
 from frameops.operators import spatial as S
 
 SETTINGS = settings(max_examples=12, deadline=None, suppress_health_check=list(HealthCheck))
+# For operators that run many Spark jobs.
+FEW = settings(SETTINGS, max_examples=4)
 
 
 def dijkstra(edges, source):
@@ -114,3 +116,54 @@ def test_pairs_within_equal_brute_force(spark, points, radius):
             a, b = sorted([(p[0], p[1], i), (q[0], q[1], j)])
             want.append((a[2], b[2]))
     assert got == sorted(want)
+
+
+@FEW
+@given(edges=undirected, least=st.integers(1, 2))
+def test_dense_communities_equal_peeling_one_edge_at_a_time(spark, edges, least):
+    kept = {(min(u, v), max(u, v)) for u, v in edges if u != v}
+    joined = lambda u, v: (min(u, v), max(u, v)) in kept
+    while short := [e for e in kept if sum(joined(e[0], w) and joined(e[1], w) for w in range(1, 10)) < least]:
+        kept.remove(short[0])
+    group = {v: v for e in kept for v in e}
+    for _ in group:
+        for u, v in kept:
+            group[u] = group[v] = min(group[u], group[v])
+    want = {(v, c, list(group.values()).count(c)) for v, c in group.items()}
+    simple = G.simple_edges(spark.createDataFrame(edges, "u long, v long"))
+    assert {tuple(r) for r in G.communities(G.dense_edges(simple, least)).collect()} == want
+
+
+# Few places for many points, dense spots, and points so far apart that no squared distance fits 64 bits.
+spots = st.one_of(st.integers(0, 2), st.integers(-40, 40), st.sampled_from([-(2**63), 2**33, 2**62, 2**62 + 3]))
+scattered = st.lists(st.tuples(spots, spots), max_size=25)
+
+
+def ordered_pairs(places):
+    """All pairs that count, as ``(d2, a, b)`` of points ``(x, y, id)``, in order."""
+    points = sorted((x, y, n) for n, (x, y) in enumerate(places))
+    pairs = [((a[0] - b[0]) ** 2 + (a[1] - b[1]) ** 2, a, b) for a, b in itertools.combinations(points, 2)]
+    return sorted((d2, a[:2], b[:2], a[2], b[2]) for d2, a, b in pairs if d2 < 2**63)
+
+
+@FEW
+@given(places=scattered, k=st.sampled_from([1, 4, 30, 400]))
+def test_k_closest_pairs_equal_brute_force(spark, places, k):
+    frame = spark.createDataFrame([(n, x, y) for n, (x, y) in enumerate(places)], "id long, x long, y long")
+    rows = sorted(S.k_closest_pairs(spark, frame, k).collect())
+    assert [r["rank"] for r in rows] == list(range(1, len(rows) + 1))
+    got = [(r.d2, (r.x_a, r.y_a), (r.x_b, r.y_b), r.id_a, r.id_b) for r in rows]
+    assert got == ordered_pairs(places)[:k]
+
+
+@FEW
+@given(places=scattered)
+def test_nearest_neighbors_equal_brute_force(spark, places):
+    frame = spark.createDataFrame([(n, x, y) for n, (x, y) in enumerate(places)], "id long, x long, y long")
+    want = {}
+    for d2, a, b, id_a, id_b in ordered_pairs(places):
+        for at, near in ((id_a, (d2, *b, id_b)), (id_b, (d2, *a, id_a))):
+            want[at] = min(near, want.get(at, near))
+    rows = S.nearest_neighbors(spark, frame).collect()
+    assert len(rows) == len(want)
+    assert {r.id: (r.d2, r.near_x, r.near_y, r.near_id) for r in rows} == want
