@@ -24,6 +24,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from frameops.operators.graph import connected_components
 from frameops.session import run_folder
 
 SEGMENT_BITS = 32
@@ -108,40 +109,6 @@ def near_links(fingerprints: DataFrame, max_distance: int) -> DataFrame:
     )
 
 
-def connected_components(spark: SparkSession, links: DataFrame) -> DataFrame:
-    """``(node, root)`` for every node of the links ``(a, b)``: ``root`` is the least node it is connected to.
-
-    Every round points each node's larger neighbours, and then its smaller
-    ones, to the least node around, until links form stars.
-    """
-    folder = run_folder(spark, "components")
-
-    def stored(frame: DataFrame, name: str) -> DataFrame:
-        frame.write.parquet(f"{folder}/{name}")
-        return spark.read.schema(frame.schema).parquet(f"{folder}/{name}")
-
-    def pointed(edges: DataFrame, larger: bool, name: str) -> DataFrame:
-        """Edges ``(a, b)``, a > b, with the larger or the smaller neighbours of each node linked to its least one."""
-        around = edges.select(F.col("a").alias("node"), F.col("b").alias("near"))
-        if larger:
-            around = around.union(edges.select(F.col("b").alias("node"), F.col("a").alias("near")))
-        least = stored(around.groupBy("node").agg(F.least(F.min("near"), F.col("node")).alias("least")), f"{name}-least")
-        moved = around.join(least, "node")
-        if larger:
-            return moved.where("near > node").select(F.col("near").alias("a"), F.col("least").alias("b")).distinct()
-        kept = moved.where("near != least").select(F.col("near").alias("a"), F.col("least").alias("b"))
-        return kept.union(least.select(F.col("node").alias("a"), F.col("least").alias("b"))).distinct()
-
-    edges = stored(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "links")
-    summary = F.struct(F.count("*"), F.sum(F.hash("a", "b").cast("long")))
-    before, turn = None, 0
-    while (now := edges.agg(summary).first()[0]) != before:
-        before, turn = now, turn + 1
-        large = stored(pointed(edges, True, f"{turn}-large"), f"{turn}-large")
-        edges = stored(pointed(large, False, f"{turn}-small"), f"{turn}-small")
-    return edges.select(F.col("a").alias("node"), F.col("b").alias("root")).union(edges.select("b", "b").distinct())
-
-
 def near_duplicate_components(
     spark: SparkSession,
     docs: DataFrame,
@@ -165,7 +132,7 @@ def near_duplicate_components(
     rows = spark.read.parquet(f"{folder}/documents")
     rows.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")).write.parquet(f"{folder}/distinct")
     distinct = spark.read.parquet(f"{folder}/distinct")
-    roots = connected_components(spark, near_links(distinct, max_distance))
+    roots = connected_components(near_links(distinct, max_distance))
     placed = distinct.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").select(
         "fingerprint", "first_id", F.coalesce("root", "fingerprint").alias("component")
     )

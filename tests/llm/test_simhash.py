@@ -4,7 +4,8 @@ from collections import defaultdict
 import pytest
 import xxhash
 
-from frameops.llm.simhash import near_duplicate_components, near_links, connected_components, simhash, without_near_duplicates
+from frameops.llm.simhash import near_duplicate_components, near_links, simhash, without_near_duplicates
+from frameops.operators.graph import connected_components
 
 
 def plain_simhash(text):
@@ -40,7 +41,7 @@ def test_components_equal_brute_force(spark, distance):
     bits = lambda a, b: ((a ^ b) & ((1 << 64) - 1)).bit_count()
     expected = least_reachable(sorted(values), lambda a, b: bits(a, b) <= distance)
     links = near_links(spark.createDataFrame([(v,) for v in values], "fingerprint long"), distance)
-    found = {r["node"]: r["root"] for r in connected_components(spark, links).collect()}
+    found = {r["node"]: r["root"] for r in connected_components(links).collect()}
     assert {v: found.get(v, v) for v in values} == expected
 
 
