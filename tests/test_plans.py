@@ -10,16 +10,16 @@ from frameops.plans import graph, grid, routes, spatial, streams, text, validati
 
 QUERIES = [
     text.corpus_tokens, text.keyword_counts_all_lists, text.keyword_index_all_lists, text.keyword_index_job,
-    text.approx_keyword_file_counts,
+    text.approx_keyword_file_counts, text.file_ranking_job, text.key_terms_per_file,
     graph.symmetrize, graph.adjacency_lists, graph.orient_edges, graph.descending_wedges, graph.vertex_degrees,
     graph.triangles_by_apex, graph.triangle_listing, graph.triangles_per_vertex, graph.clustering_coefficients,
-    graph.approx_triangle_count, graph.triangle_count_job, graph.shortest_distances,
+    graph.approx_triangle_count, graph.triangle_count_job, graph.dense_communities_job, graph.shortest_distances,
     graph.multi_source_distances, graph.hop_distances, graph.distances_to_target, graph.relax_frontier,
     graph.reachability_summary, graph.shortest_distance_job, graph.shortest_path_job,
     spatial.point_extent, spatial.zone_extents, spatial.coincident_points, spatial.x_stripes,
     spatial.stripe_closest_pairs, spatial.closest_pair_per_group, spatial.pairs_within,
     spatial.closest_pair_job, spatial.approx_closest_pair, spatial.neighbor_cells, spatial.shared_cells,
-    spatial.approx_x_quantiles,
+    spatial.approx_x_quantiles, spatial.k_closest_pairs, spatial.nearest_neighbors,
     routes.route_legs, routes.valid_routes, routes.duplicate_routes, routes.route_rejections,
     routes.shortest_routes_per_batch, routes.approx_route_length_quantiles, routes.route_scoring_job,
     routes.replace_worst_routes, routes.evolve_routes,
