@@ -5,7 +5,7 @@ import math
 
 import pytest
 
-from conftest import duck_for, scale_dir
+from helpers import duck_for, scale_dir
 from frameops.plans import graph, routes, spatial, text
 
 SCALES = ["odd", "sf0.001", "sf0.01"]

@@ -5,7 +5,7 @@ import os
 
 import pytest
 
-from conftest import duck_for, scale_dir
+from helpers import duck_for, scale_dir
 from frameops.__main__ import build_parser, run
 from frameops.plans import files, graph, routes, spatial, text, validation
 

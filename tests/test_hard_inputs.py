@@ -6,7 +6,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import scale_dir
+from helpers import scale_dir
 from frameops.operators import graph as G
 from frameops.operators import spatial as S
 from frameops.plans import graph, grid, routes, spatial, text, validation

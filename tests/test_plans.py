@@ -5,7 +5,7 @@ import json
 
 import pytest
 
-from conftest import scale_dir
+from helpers import scale_dir
 from frameops.plans import graph, grid, routes, spatial, streams, text, validation
 
 QUERIES = [

@@ -5,7 +5,7 @@ import os
 
 import pyarrow.parquet as pq
 
-from conftest import assert_same_rows, duck_for, scale_dir
+from helpers import assert_same_rows, duck_for, scale_dir
 from frameops.operators import text as T
 from frameops.plans import graph, grid, routes, streams, text
 from frameops.sources.tables import read_table

@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from conftest import duck_for, scale_dir
+from helpers import duck_for, scale_dir
 from frameops.plans import validation
 
 
