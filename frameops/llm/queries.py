@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from frameops.llm import (
     fingerprints,
     language_id,
+    lexical_search,
     neighbours,
     packing,
     pieces,
@@ -109,3 +110,8 @@ def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's SimHash fingerprint and the smallest id among its near duplicates."""
     found = simhash.near_duplicate_components(spark, _table(spark, tables_dir, "documents"), shingle_words=3, max_distance=2)
     return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def documents_for_benchmark(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 documents that match each benchmark item's words best."""
+    return lexical_search.rank_documents(spark, _table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"), 20)
