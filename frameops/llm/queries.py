@@ -19,6 +19,7 @@ from frameops.llm import (
     neighbours,
     packing,
     pieces,
+    repeated_passages,
     secret_scan,
     sharding,
     simhash,
@@ -115,3 +116,9 @@ def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def documents_for_benchmark(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 20 documents that match each benchmark item's words best."""
     return lexical_search.rank_documents(spark, _table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"), 20)
+
+
+def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of each document lie in passages of 50 words or more that an earlier one holds, and a digest of the rest."""
+    cut = repeated_passages.remove_repeated_passages(spark, _table(spark, tables_dir, "documents"), least_words=50)
+    return cut.select("doc_id", F.col("words").alias("n_words"), F.col("removed").alias("n_removed"), F.sha2("kept", 256).alias("kept_sha256"))
