@@ -1,4 +1,4 @@
-"""Graph operators: undirected edge sets, triangles, and weighted shortest distances.
+"""Undirected graph operators: edge sets, triangles, and communities.
 
 Undirected graphs arrive as ``(u, v)`` rows and are reduced to a *simple*
 edge set ``(lo, hi)`` with ``lo <= hi``: direction and repeats collapse, and a
@@ -12,32 +12,16 @@ Scaling notes:
   triangle is found exactly once as the intersection of two sorted
   out-neighbour arrays. Only ``m`` rows are shuffled; wedges are never
   materialised as rows.
-* Shortest distances run frontier Bellman-Ford: each round joins only the
-  vertices that improved in the previous round to their out-edges, keeps the
-  least candidate per vertex (partial aggregation before the shuffle), and
-  writes those that improve on what was reached before. The edge table is
-  hash-partitioned by source once and reused every round, with the out-edges
-  of hub vertices salted over several partitions. What a round writes goes to
-  the shared checkpoint folder, so a lost executor only repeats that round.
 * ``adjacency_lists`` builds one array per vertex whose length is its degree;
   ``symmetrize`` is the unbounded form of the same data.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from frameops.operators.joins import hot_key_fanout, salts_of
-from frameops.session import default_parallelism, run_folder, stored
-
-
-class NegativeCycleError(RuntimeError):
-    """A cycle of negative total weight is reachable from a source."""
-
-
-# ---------------------------------------------------------------- undirected
+from frameops.session import stored
 
 
 def simple_edges(uv: DataFrame) -> DataFrame:
@@ -273,151 +257,3 @@ def clustering_coefficients(simple: DataFrame, vertices: DataFrame) -> DataFrame
         F.coalesce("triangles", F.lit(0)).cast("bigint").alias("triangles"),
         F.when(d >= 2, F.col("triangles") / pairs).cast("double").alias("coefficient"),
     )
-
-
-# ---------------------------------------------------------------- weighted, directed
-
-
-def least_weight_edges(rows: DataFrame) -> DataFrame:
-    """``(src, dst, weight)`` with parallel edges reduced to their least weight."""
-    return (
-        rows.where(F.col("dst").isNotNull())
-        .groupBy("src", "dst")
-        .agg(F.min("weight").alias("weight"))
-    )
-
-
-def named_vertices(rows: DataFrame) -> DataFrame:
-    """Every name that starts a kept adjacency line or appears as a neighbour: ``(vertex)``."""
-    return (
-        rows.select(F.explode(F.array("src", "dst")).alias("vertex"))
-        .where(F.col("vertex").isNotNull())
-        .distinct()
-    )
-
-
-_REACHED_SCHEMA = "source string, vertex string, distance bigint, parent string"
-# Rounds after which the improvements written so far are merged into one table.
-MERGE_ROUNDS = 16
-
-
-def _nearest(reached: DataFrame) -> DataFrame:
-    """The least distance per source and vertex, with the vertex it came from."""
-    best = reached.groupBy("source", "vertex").agg(F.min(F.struct("distance", "parent")).alias("m"))
-    return best.select("source", "vertex", "m.distance", "m.parent")
-
-
-def _longer_jumps(jumps: DataFrame) -> DataFrame:
-    """``(source, vertex, parent)`` steps back along the paths, each twice as long; paths that end sooner drop out."""
-    onward = jumps.select("source", F.col("vertex").alias("parent"), F.col("parent").alias("_far"))
-    return stored(jumps.join(onward, ["source", "parent"]).select("source", "vertex", F.col("_far").alias("parent")), "jumps")
-
-
-def _parents_form_a_cycle(reached: DataFrame) -> bool:
-    """Whether going back from parent to parent never ends for some vertex, which only a negative cycle does."""
-    jumps = stored(_nearest(reached).where("parent IS NOT NULL").select("source", "vertex", "parent"), "jumps")
-    steps, vertices = 1, jumps.count()
-    while steps <= vertices and not jumps.isEmpty():
-        jumps, steps = _longer_jumps(jumps), 2 * steps
-    return not jumps.isEmpty()
-
-
-def frontier_distances(
-    spark: SparkSession,
-    edges: DataFrame,
-    sources: list[str],
-    rounds: int | None = None,
-) -> DataFrame:
-    """Least path weights from each source: ``(source, vertex, distance, parent, active)``.
-
-    ``edges`` is ``(src, dst, weight)``; ``parent`` is the vertex before
-    ``vertex`` on a path of that weight. With ``rounds`` set, exactly that many
-    relaxation rounds run, so ``distance`` is the least weight over walks of at
-    most ``rounds`` edges and ``active`` marks vertices improved in the last
-    round. Otherwise rounds run until nothing improves. If some weight is
-    negative, parents are searched for a cycle after 8, 16, 32, ... rounds;
-    one proves a reachable negative cycle and raises ``NegativeCycleError``.
-
-    Each round joins only the vertices improved in the previous round to their
-    out-edges and keeps the least candidate per ``(source, vertex)``. The
-    candidates are stored, so the planner can look up what was reached before
-    without a shuffle when they are few, and only those that improve on it are
-    written. All written improvements together hold the distances.
-    """
-    names = sorted(set(sources))
-    parts = default_parallelism(spark)
-    weighted = edges.select("src", "dst", F.col("weight").cast("bigint").alias("weight")).persist(
-        StorageLevel.MEMORY_AND_DISK
-    )
-    fanout = hot_key_fanout(weighted, "src", parts)
-    edges_p = (
-        weighted.withColumn("salt", F.pmod(F.xxhash64("dst"), salts_of(F.col("src"), fanout)).cast("int"))
-        .repartition(parts, "src", "salt")
-        .persist(StorageLevel.MEMORY_AND_DISK)
-    )
-    negative = (edges_p.agg(F.min("weight")).first()[0] or 0) < 0
-    weighted.unpersist()
-    folder = run_folder(spark, "distances")
-    read = spark.read.schema(_REACHED_SCHEMA).parquet
-    spark.createDataFrame([(s, s, 0, None) for s in names], _REACHED_SCHEMA).write.parquet(f"{folder}/round=0")
-    written, step = [f"{folder}/round=0"], 0
-    try:
-        while True:
-            step += 1
-            frontier = read(written[-1]).select(
-                "source", "vertex", "distance",
-                F.explode(F.sequence(F.lit(0), salts_of(F.col("vertex"), fanout) - F.lit(1))).alias("salt"),
-            )
-            steps = frontier.join(
-                edges_p, (frontier["vertex"] == edges_p["src"]) & (frontier["salt"] == edges_p["salt"])
-            ).select(
-                "source", F.col("dst").alias("vertex"), (F.col("distance") + F.col("weight")).alias("distance"),
-                F.col("src").alias("parent"),
-            )
-            _nearest(steps).write.parquet(f"{folder}/candidates={step}")
-            candidates = read(f"{folder}/candidates={step}")
-            before = read(*written).join(candidates.select("source", "vertex"), ["source", "vertex"], "left_semi")
-            before = before.select(F.col("source").alias("_s"), F.col("vertex").alias("_v"), F.col("distance").alias("_d"))
-            as_near = (F.col("source") == F.col("_s")) & (F.col("vertex") == F.col("_v")) & (F.col("_d") <= F.col("distance"))
-            candidates.join(before, as_near, "left_anti").write.parquet(f"{folder}/round={step}")
-            written.append(f"{folder}/round={step}")
-            if read(written[-1]).isEmpty() or step == rounds:
-                break
-            if negative and rounds is None and step >= 8 and step & (step - 1) == 0 and _parents_form_a_cycle(read(*written)):
-                raise NegativeCycleError(f"a negative cycle is reachable: parents form a cycle after {step} rounds")
-            if len(written) > MERGE_ROUNDS:
-                _nearest(read(*written[:-1])).write.parquet(f"{folder}/merged={step}")
-                written = [f"{folder}/merged={step}", written[-1]]
-    finally:
-        edges_p.unpersist()
-    last = read(written[-1]).select("source", "vertex", F.lit(True).alias("_last"))
-    return _nearest(read(*written)).join(last, ["source", "vertex"], "left").select(
-        "source", "vertex", "distance", "parent", F.coalesce("_last", F.lit(False)).alias("active")
-    )
-
-
-def path_to(distances: DataFrame, target: str) -> DataFrame:
-    """``(seq, vertex, distance)``: the vertices from the source to ``target``, for distances from one source.
-
-    Steps back along the parents double in length each time, so a long path takes few joins.
-    """
-    reached = stored(distances.select("source", "vertex", "distance", "parent"), "reached")
-    path = stored(reached.where(F.col("vertex") == F.lit(target)).select("vertex", F.lit(0).alias("back")), "path")
-    jumps, steps = reached.where("parent IS NOT NULL").select("source", "vertex", "parent"), 1
-    while True:
-        earlier = stored(path.join(jumps, "vertex").select(F.col("parent").alias("vertex"), (F.col("back") + steps).alias("back")), "path")
-        if earlier.isEmpty():
-            break
-        path, jumps, steps = path.union(earlier), _longer_jumps(jumps), 2 * steps
-    length = path.agg(F.max("back")).first()[0] or 0
-    return path.join(reached, "vertex").select((F.lit(length) - F.col("back")).alias("seq"), "vertex", "distance")
-
-
-def reverse_edges(edges: DataFrame) -> DataFrame:
-    """The same weighted edges with every direction reversed."""
-    return edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"), "weight")
-
-
-def unit_edges(edges: DataFrame) -> DataFrame:
-    """Distinct directed edges with weight 1, for hop counts."""
-    return edges.select("src", "dst").distinct().withColumn("weight", F.lit(1).cast("bigint"))

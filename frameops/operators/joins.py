@@ -2,37 +2,30 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from frameops.session import stored
+
 # A key is split over several salts once its rows exceed this many times the
 # average number of rows per partition.
 HOT_KEY_FACTOR = 4
 
 
-def hot_key_fanout(df: DataFrame, key: str, parts: int) -> dict:
-    """Salt counts for the keys of ``df`` too heavy for one partition: ``{key: salts}``.
+def hot_keys(df: DataFrame, key: str, parts: int) -> DataFrame:
+    """``(hot_key, salts)``: salt counts for the keys of ``df`` too heavy for one partition.
 
     A key with more than ``n / (parts * HOT_KEY_FACTOR)`` rows
     gets enough salts that none holds more than that share. At most
     ``parts * HOT_KEY_FACTOR`` keys can qualify whatever the size of ``df``,
-    so the result is small enough to keep on the driver and ship as a literal.
+    so the result can always be broadcast.
     """
-    n = df.count()
-    chunk = max(1, -(-n // (parts * HOT_KEY_FACTOR)))
-    hot = (
-        df.groupBy(key)
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .where(F.col("_n") > F.lit(chunk))
-        .select(key, F.ceil(F.col("_n") / F.lit(chunk)).cast("int").alias("_salts"))
-        .collect()
-    )
-    return {r[key]: r["_salts"] for r in hot}
-
-
-def salts_of(key: Column, fanout: dict) -> Column:
-    """Number of salts of ``key``: its entry in ``fanout``, else 1."""
-    if not fanout:
-        return F.lit(1)
-    table = F.create_map(*[F.lit(v) for kv in sorted(fanout.items()) for v in kv])
-    return F.coalesce(F.element_at(table, key), F.lit(1))
+    chunk = max(1, -(-df.count() // (parts * HOT_KEY_FACTOR)))
+    heavy = df.groupBy(F.col(key).alias("hot_key")).agg(F.count("*").alias("n")).where(F.col("n") > chunk)
+    return stored(heavy.select("hot_key", F.ceil(F.col("n") / chunk).cast("int").alias("salts")), "hot-keys")
+
+
+def with_salts(df: DataFrame, key: str, hot: DataFrame) -> DataFrame:
+    """``df`` with the number of ``salts`` of each row's key, 1 for keys that are not hot."""
+    joined = df.join(F.broadcast(hot), df[key] == hot["hot_key"], "left")
+    return joined.select(*[df[c] for c in df.columns], F.coalesce("salts", F.lit(1)).alias("salts"))

@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from frameops.operators import distances as D
 from frameops.operators import graph as G
 from frameops.operators import routes as R
 from frameops.operators import spatial as S
@@ -63,12 +64,7 @@ def shortest_distance_from_file(
     ``(source, target, distance)``, distance null when unreachable."""
     parsed = read_weighted_adjacency(spark, path)
     _set_aside(parsed, rejects_dir)
-    dist = G.frontier_distances(spark, G.least_weight_edges(parsed.rows), [source])
-    found = dist.where(F.col("vertex") == F.lit(target)).select(
-        "source", F.col("vertex").alias("target"), "distance"
-    )
-    ask = spark.createDataFrame([(source, target)], "source string, target string")
-    return ask.join(found, ["source", "target"], "left")
+    return D.least_distance(spark, D.least_weight_edges(parsed.rows), source, target)
 
 
 def triangle_count_from_file(spark: SparkSession, path: str, rejects_dir: str | None = None) -> DataFrame:

@@ -12,6 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from frameops.operators import distances as D
 from frameops.operators import graph as G
 from frameops.plans.oracle_sql import is_int, trim_ws
 from frameops.session import run_folder
@@ -142,8 +143,8 @@ def shortest_distances(
 ) -> DataFrame:
     """Least path weight from ``source`` to every named vertex: ``(vertex, distance)``, null if unreachable."""
     rows = _adjacency_rows(spark, tables_dir).rows
-    dist = G.frontier_distances(spark, G.least_weight_edges(rows), [source])
-    vertices = G.named_vertices(rows).unionByName(
+    dist = D.frontier_distances(spark, D.least_weight_edges(rows), [source])
+    vertices = D.named_vertices(rows).unionByName(
         spark.createDataFrame([(source,)], "vertex string")
     ).distinct()
     return vertices.join(dist.select("vertex", "distance"), "vertex", "left")
@@ -154,14 +155,14 @@ def multi_source_distances(
 ) -> DataFrame:
     """Least path weights from several sources: ``(source, vertex, distance)``, reachable only."""
     rows = _adjacency_rows(spark, tables_dir).rows
-    dist = G.frontier_distances(spark, G.least_weight_edges(rows), list(sources))
+    dist = D.frontier_distances(spark, D.least_weight_edges(rows), list(sources))
     return dist.select("source", "vertex", "distance")
 
 
 def hop_distances(spark: SparkSession, tables_dir: str, source: str = DEFAULT_SOURCE) -> DataFrame:
     """Fewest edges from ``source``: ``(vertex, hops)`` for reachable vertices."""
     rows = _adjacency_rows(spark, tables_dir).rows
-    dist = G.frontier_distances(spark, G.unit_edges(G.least_weight_edges(rows)), [source])
+    dist = D.frontier_distances(spark, D.unit_edges(D.least_weight_edges(rows)), [source])
     return dist.select("vertex", F.col("distance").alias("hops"))
 
 
@@ -170,7 +171,7 @@ def distances_to_target(
 ) -> DataFrame:
     """Least path weight from every vertex to ``target``: ``(vertex, distance)``, reaching ones only."""
     rows = _adjacency_rows(spark, tables_dir).rows
-    dist = G.frontier_distances(spark, G.reverse_edges(G.least_weight_edges(rows)), [target])
+    dist = D.frontier_distances(spark, D.reverse_edges(D.least_weight_edges(rows)), [target])
     return dist.select("vertex", "distance")
 
 
@@ -184,7 +185,7 @@ def relax_frontier(
     if rounds < 1:
         raise ValueError("rounds must be at least 1")
     rows = _adjacency_rows(spark, tables_dir).rows
-    dist = G.frontier_distances(spark, G.least_weight_edges(rows), [source], rounds=rounds)
+    dist = D.frontier_distances(spark, D.least_weight_edges(rows), [source], rounds=rounds)
     return dist.select("vertex", "distance", "active")
 
 
@@ -217,12 +218,7 @@ def shortest_distance_job(
     parsed = _adjacency_rows(spark, tables_dir)
     out = rejects_dir or os.path.join(run_folder(spark, "shortest-distance"), "rejects")
     parsed.rejects.write.mode("overwrite").parquet(out)
-    dist = G.frontier_distances(spark, G.least_weight_edges(parsed.rows), [source])
-    ask = spark.createDataFrame([(source, target)], "source string, target string")
-    found = dist.where(F.col("vertex") == F.lit(target)).select(
-        F.col("source"), F.col("vertex").alias("target"), "distance"
-    )
-    return ask.join(found, ["source", "target"], "left")
+    return D.least_distance(spark, D.least_weight_edges(parsed.rows), source, target)
 
 
 def shortest_path_job(
@@ -241,7 +237,7 @@ def shortest_path_job(
     parsed = _adjacency_rows(spark, tables_dir)
     out = rejects_dir or os.path.join(run_folder(spark, "shortest-path"), "rejects")
     parsed.rejects.write.mode("overwrite").parquet(out)
-    return G.path_to(G.frontier_distances(spark, G.least_weight_edges(parsed.rows), [source]), target)
+    return D.least_path(spark, D.least_weight_edges(parsed.rows), source, target)
 
 
 # ---------------------------------------------------------------- oracle SQL (DuckDB)

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from helpers import scale_dir
+from frameops.operators import distances as D
 from frameops.operators import graph as G
 from frameops.operators import spatial as S
 from frameops.plans import graph, grid, routes, spatial, text, validation
@@ -19,12 +20,12 @@ EDGES = "src string, dst string, weight long"
 
 def test_negative_cycle_is_found_early_beside_many_vertices(spark):
     chain = [(f"v{n}", f"v{n + 1}", 1) for n in range(3000)] + [("v0", "a", 1), ("a", "b", -3), ("b", "a", 2)]
-    with pytest.raises(G.NegativeCycleError, match="after (8|16|32) rounds"):
-        G.frontier_distances(spark, spark.createDataFrame(chain, EDGES), ["v0"])
+    with pytest.raises(D.NegativeCycleError, match="after (8|16|32) rounds"):
+        D.frontier_distances(spark, spark.createDataFrame(chain, EDGES), ["v0"])
 
 
 def test_path_follows_edges_and_adds_up(spark, monkeypatch):
-    monkeypatch.setattr(G, "MERGE_ROUNDS", 3)
+    monkeypatch.setattr(D, "MERGE_RUNS", 3)
     rng = random.Random(8)
     edges = {(f"n{a}", f"n{rng.randrange(a + 1, min(a + 4, 31))}"): rng.choice([-1, 0, 2, 5]) for a in range(30) for _ in range(3)}
     frame = spark.createDataFrame([(a, b, w) for (a, b), w in edges.items()], EDGES)
@@ -33,12 +34,12 @@ def test_path_follows_edges_and_adds_up(spark, monkeypatch):
         for (a, b), w in edges.items():
             if a == f"n{n}" and a in best:
                 best[b] = min(best.get(b, best[a] + w), best[a] + w)
-    distances = G.frontier_distances(spark, frame, ["n0"])
+    distances = D.frontier_distances(spark, frame, ["n0"])
     assert {r.vertex: r.distance for r in distances.collect()} == best
-    path = sorted(tuple(r) for r in G.path_to(distances, "n30").collect())
+    path = sorted(tuple(r) for r in D.path_to(distances, "n30").collect())
     assert path[0] == (0, "n0", 0) and path[-1][1:] == ("n30", best["n30"]) and [p[0] for p in path] == list(range(len(path)))
     assert all(edges[a[1], b[1]] == b[2] - a[2] for a, b in zip(path, path[1:]))
-    assert G.path_to(distances, "n0").count() == 1 and G.path_to(distances, "elsewhere").count() == 0
+    assert D.path_to(distances, "n0").count() == 1 and D.path_to(distances, "elsewhere").count() == 0
 
 
 def test_points_near_the_ends_of_64_bits(spark):

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from frameops.functions.columns import format_g
+from frameops.operators import distances as D
 from frameops.operators import graph as G
 from frameops.operators import grid as W
 from frameops.operators import routes as R
@@ -109,22 +110,22 @@ ADJACENCY = ["a=b,4;c,1", "c=b,2;d,7;", "b=d,1", "e=a,1"]
 
 def test_shortest_distances_fixture(spark):
     rows = parse_adjacency_lines(lines_df(spark, ADJACENCY)).rows
-    dist = G.frontier_distances(spark, G.least_weight_edges(rows), ["a"])
+    dist = D.frontier_distances(spark, D.least_weight_edges(rows), ["a"])
     assert {r.vertex: r.distance for r in dist.collect()} == {"a": 0, "c": 1, "b": 3, "d": 4}
 
 
 def test_negative_cycle_raises(spark):
     rows = parse_adjacency_lines(lines_df(spark, ADJACENCY + ["d=a,-10"])).rows
-    with pytest.raises(G.NegativeCycleError):
-        G.frontier_distances(spark, G.least_weight_edges(rows), ["a"]).collect()
+    with pytest.raises(D.NegativeCycleError):
+        D.frontier_distances(spark, D.least_weight_edges(rows), ["a"]).collect()
 
 
 def test_relax_frontier_rounds(spark):
     rows = parse_adjacency_lines(lines_df(spark, ADJACENCY)).rows
-    one = G.frontier_distances(spark, G.least_weight_edges(rows), ["a"], rounds=1)
+    one = D.frontier_distances(spark, D.least_weight_edges(rows), ["a"], rounds=1)
     assert {r.vertex: (r.distance, r.active) for r in one.collect()} == {
         "a": (0, False), "b": (4, True), "c": (1, True)}
-    two = G.frontier_distances(spark, G.least_weight_edges(rows), ["a"], rounds=2)
+    two = D.frontier_distances(spark, D.least_weight_edges(rows), ["a"], rounds=2)
     assert {r.vertex: (r.distance, r.active) for r in two.collect()} == {
         "a": (0, False), "b": (3, True), "c": (1, False), "d": (5, True)}
 
@@ -263,19 +264,18 @@ def test_evolution_keeps_stop_sets_and_never_worsens(spark):
     assert all(abs(rescored[r.route_id] - r.length) < 1e-9 for r in after)
 
 
-def test_hot_key_fanout_splits_only_heavy_keys(spark):
-    from frameops.operators.joins import HOT_KEY_FACTOR, hot_key_fanout, salts_of
+def test_only_heavy_keys_are_salted(spark):
+    from frameops.operators.joins import HOT_KEY_FACTOR, hot_keys, with_salts
 
     # one key holds a third of the rows, the rest are spread over many keys
     rows = [("hot", i) for i in range(3000)] + [(f"k{i % 600}", i) for i in range(6000)]
     df = spark.createDataFrame(rows, "key string, v long")
-    fanout = hot_key_fanout(df, "key", parts=8)
-    assert set(fanout) == {"hot"}
+    hot = hot_keys(df, "key", parts=8)
     chunk = -(-9000 // (8 * HOT_KEY_FACTOR))
-    assert fanout["hot"] == -(-3000 // chunk)
-    salted = df.select("key", F.pmod(F.xxhash64("v"), salts_of(F.col("key"), fanout)).alias("salt"))
+    assert [tuple(r) for r in hot.collect()] == [("hot", -(-3000 // chunk))]
+    salted = with_salts(df, "key", hot).select("key", F.pmod(F.xxhash64("v"), "salts").alias("salt"))
     per_salt = salted.where("key = 'hot'").groupBy("salt").count().collect()
-    assert len(per_salt) == fanout["hot"]
+    assert len(per_salt) == -(-3000 // chunk)
     assert max(r["count"] for r in per_salt) <= 2 * chunk
     assert salted.where("key <> 'hot'").where("salt <> 0").count() == 0
 

@@ -8,6 +8,7 @@ import math
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
+from frameops.operators import distances as D
 from frameops.operators import graph as G
 from frameops.operators import spatial as S
 
@@ -45,11 +46,25 @@ weighted = st.lists(st.tuples(names, names, st.integers(0, 20)), min_size=1, max
 def test_frontier_distances_equal_dijkstra(spark, edges, extra_sources):
     sources = sorted({"v0", *extra_sources})
     df = spark.createDataFrame(edges, "src string, dst string, weight long")
-    got = {(r.source, r.vertex): r.distance for r in G.frontier_distances(spark, G.least_weight_edges(df), sources).collect()}
+    got = {(r.source, r.vertex): r.distance for r in D.frontier_distances(spark, D.least_weight_edges(df), sources).collect()}
     want = {(s, v): d for s in sources for v, d in dijkstra(edges, s).items()}
     assert got == want
 
 
+@FEW
+@given(edges=weighted, target=names)
+def test_two_searches_meet_on_a_least_path(spark, edges, target):
+    df = D.least_weight_edges(spark.createDataFrame(edges, "src string, dst string, weight long"))
+    want = dijkstra(edges, "v0").get(target)
+    assert tuple(D.least_distance(spark, df, "v0", target).first()) == ("v0", target, want)
+    path = sorted(tuple(r) for r in D.least_path(spark, df, "v0", target).collect())
+    assert bool(path) == (want is not None)
+    if path:
+        assert path[0] == (0, "v0", 0) and path[-1] == (len(path) - 1, target, want) and len({p[1] for p in path}) == len(path)
+        least = {(u, v): min(w for a, b, w in edges if (a, b) == (u, v)) for u, v, _ in edges}
+        assert all(least[a[1], b[1]] == b[2] - a[2] for a, b in zip(path, path[1:]))
+
+
 ids = st.integers(1, 9)
 undirected = st.lists(st.tuples(ids, ids), max_size=30)
 
