@@ -136,7 +136,7 @@ def spliced_likeness(docs: DataFrame, *, id_column: str = "doc_id", text_column:
     """
     spark = docs.sparkSession
     lowest = -(1 << 63)
-    keyed = docs.select(F.coalesce(F.col(id_column).cast("long"), F.lit(lowest)).alias("key"), F.col(text_column).alias("text"))
+    keyed = docs.select(F.coalesce(F.col(id_column).cast("long"), F.lit(lowest)).alias("key"), F.col(text_column).alias("text"), F.col(id_column).cast("long").alias("id"))
     ranges = default_parallelism(spark)
     cuts = keyed.select(F.percentile_approx("key", [n / ranges for n in range(1, ranges)] or [0.5], 20 * ranges)).first()[0]
     cuts = np.unique(np.array([lowest, *(cuts or [])], np.int64))
@@ -162,6 +162,7 @@ def spliced_likeness(docs: DataFrame, *, id_column: str = "doc_id", text_column:
                 "range": pa.array(np.append(at, (at[again] - 1) % len(begins)), pa.int64()),
                 "follows": pa.array(rows != np.append(np.arange(len(keys)), np.full(len(again), -1))),
                 "key": pa.array(keys[rows]),
+                "id": batch.column(2).take(pa.array(rows)),
                 "fingerprint": pa.array([fingerprint(text) for text in texts], pa.string()).take(pa.array(rows)),
                 "text": pa.array([pack(text) for text in texts], pa.binary()).take(pa.array(rows)),
             }
@@ -174,16 +175,16 @@ def spliced_likeness(docs: DataFrame, *, id_column: str = "doc_id", text_column:
         last = None
         for batch in batches:
             rows = []
-            for in_range, follows, key, own, packed in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+            for in_range, follows, _, doc_id, own, packed in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 text = unpack(packed).decode()
                 if last and last[0] == in_range:
-                    _, last_key, last_own, last_text = last
+                    _, last_id, last_own, last_text = last
                     half = len(last_text) // 2
                     edited = (last_text[: len(last_text) - half] + text[:half]).encode()
                     mark = fingerprint(edited)
                     rows.append(
                         (
-                            None if last_key == lowest else last_key,
+                            last_id,
                             len(last_text),
                             hashlib.sha256(edited).hexdigest(),
                             last_own,
@@ -192,14 +193,14 @@ def spliced_likeness(docs: DataFrame, *, id_column: str = "doc_id", text_column:
                             likeness(last_own, own),
                         )
                     )
-                last = None if follows else (in_range, key, own, text)
+                last = None if follows else (in_range, doc_id, own, text)
             if rows:
                 columns = zip(*rows, strict=True)
                 yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names=names)
 
     return (
-        keyed.mapInArrow(deal, "range long, follows boolean, key long, fingerprint string, text binary")
+        keyed.mapInArrow(deal, "range long, follows boolean, key long, id long, fingerprint string, text binary")
         .repartition("range")
-        .sortWithinPartitions("range", "follows", "key", "fingerprint")
+        .sortWithinPartitions("range", "follows", "key", "id", "fingerprint")
         .mapInArrow(compare, SPLICED)
     )

@@ -15,15 +15,14 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 WORDS = re.compile(r"[^\W\d_]+")
 #: Longest character n-grams; a feature of length 0 is a whole word.
 LONGEST_NGRAM = 5
-#: Bounds on what is learned: labelled texts for each language (about), and features for each language and length.
+#: Bound on what is learned: labelled texts for each language (about).
 TRAINING_TEXTS = 1000
-MAX_FEATURES = 10_000
 #: Base-10 log frequency taken for what a language never showed.
 UNSEEN = -7.0
 #: Scores of so many distinct words are kept in each Python process.
@@ -117,14 +116,12 @@ def fit_language_model(
     text_column: str = "text",
     language_column: str = "lang",
     training_texts: int = TRAINING_TEXTS,
-    max_features: int = MAX_FEATURES,
 ) -> LanguageModel:
     """Learn a model from about ``training_texts`` labelled texts of each language, drawn by a hash of their ids.
 
-    It keeps the ``max_features`` most frequent words, and n-grams of each
-    length, of each language, so its size does not grow with the input. Rows
-    without a text or a language teach nothing; with none left, the model has
-    no languages and identifies nothing.
+    It keeps every word and n-gram of those texts, so its size does not grow
+    with the input. Rows without a text or a language teach nothing; with none
+    left, the model has no languages and identifies nothing.
     """
     labelled = docs.select(
         F.col(id_column).alias("id"), F.col(text_column).alias("text"), F.col(language_column).alias("lang")
@@ -141,25 +138,18 @@ def fit_language_model(
         .groupBy("lang", "length", "feature")
         .agg(F.sum("n").alias("n"))
     )
-    group = Window.partitionBy("lang", "length")
-    top = (
-        features.select(
-            "*",
-            F.sum("n").over(group).alias("total"),
-            F.row_number().over(group.orderBy(F.desc("n"), "feature")).alias("place"),
-        )
-        .where(F.col("place") <= max_features)
-        .toArrow()
-        .to_pydict()
-    )
-    languages = sorted(set(top["lang"]))
+    table = features.toArrow()
+    totals = table.group_by(["lang", "length"]).aggregate([("n", "sum")]).to_pydict()
+    total_of = dict(zip(zip(totals["lang"], totals["length"], strict=True), totals["n_sum"], strict=True))
+    learned = table.to_pydict()
+    languages = sorted(set(learned["lang"]))
     column = {lang: i for i, lang in enumerate(languages)}
     rows: dict[tuple[int, str], int] = {}
-    for key in zip(top["length"], top["feature"], strict=True):
+    for key in zip(learned["length"], learned["feature"], strict=True):
         rows.setdefault(key, len(rows))
     scores = np.full((len(rows), len(languages)), UNSEEN, np.float32)
-    for lang, length, feature, n, total in zip(*(top[c] for c in ("lang", "length", "feature", "n", "total")), strict=True):
-        scores[rows[length, feature], column[lang]] = math.log10(n / total)
+    for lang, length, feature, n in zip(*(learned[c] for c in ("lang", "length", "feature", "n")), strict=True):
+        scores[rows[length, feature], column[lang]] = math.log10(n / total_of[lang, length])
     return LanguageModel(languages, rows, scores)
 
 

@@ -12,6 +12,7 @@ and every query visits every block. Results of the blocks are merged by score.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -41,6 +42,7 @@ class PrefixForest:
         self.members = [np.unique(ids[order[by_vector[a:b]]])[:kept] for a, b in zip(starts[:-1], starts[1:], strict=True)]
         # One more coordinate brings all vectors to one length: then the largest product has the smallest angle.
         norms = np.einsum("ij,ij->i", self.vectors, self.vectors)
+        self.longest = np.sqrt(norms.max(initial=0))
         padding = np.sqrt(np.maximum(norms.max(initial=0) - norms, 0))
         self.planes = np.random.default_rng(seed).normal(size=(TREES, vectors.shape[1] + 1, BITS))
         self.strings, self.order = [], []
@@ -81,11 +83,13 @@ class PrefixForest:
             candidates = np.flatnonzero(found)
             scores = self.vectors[candidates] @ query
             if len(scores) > k + 1:
-                least = np.partition(scores, -k - 1)[-k - 1]
-                candidates, scores = candidates[scores >= least], scores[scores >= least]
+                # These sums depend on the matrix's shape in their last bits, so equal ones need some room.
+                room = np.finfo(float).eps * len(query) * self.longest * np.linalg.norm(query)
+                candidates = candidates[scores >= np.partition(scores, -k - 1)[-k - 1] - 2 * room]
             near = [
                 (-score, vec_id)
-                for candidate, score in zip(candidates.tolist(), scores.tolist(), strict=True)
+                for candidate in candidates.tolist()
+                for score in [math.fsum(self.vectors[candidate] * query)]
                 for vec_id in self.members[candidate].tolist()
                 if vec_id != query_id
             ]

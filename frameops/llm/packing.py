@@ -23,7 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from frameops.llm.vocabularies import byte_bpe, read_vocabulary
+from frameops.llm.vocabularies import byte_bpe, read_vocabulary, token_ids
 
 #: Windows in a pool: enough parts to balance, few enough to deal quickly.
 POOL_WINDOWS = 128
@@ -171,7 +171,7 @@ def pack_documents(
         packer = _Packer(TaskContext.get().partitionId() << 40, length)
         for batch in batches:
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                ids = encoding.encode_ordinary(text.as_py() or "")
+                ids = token_ids(encoding, text.as_py() or "")
                 ids.append(end_id)
                 packer.add(doc_id, np.array(ids, "<u4"))
                 if len(packer.rows) >= 10_000:

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from functools import lru_cache
 from pathlib import Path
 
@@ -35,16 +36,31 @@ def _byte_of_character() -> dict[str, int]:
 
 @lru_cache(maxsize=2)
 def byte_bpe(tokenizer_json: bytes) -> tiktoken.Encoding:
-    """The encoding of a byte-level BPE ``tokenizer.json`` whose merges are in the order of their ids.
-
-    Special tokens' strings in a text count as ordinary text.
-    """
+    """The encoding of a byte-level BPE ``tokenizer.json`` whose merges are in the order of their ids."""
     spec = json.loads(tokenizer_json)
-    special = {token["content"] for token in spec["added_tokens"]}
+    special = {token["content"]: token["id"] for token in spec["added_tokens"]}
     to_byte = _byte_of_character()
     ranks = {
         bytes(to_byte[c] for c in token): rank
         for token, rank in spec["model"]["vocab"].items()
         if token not in special
     }
-    return tiktoken.Encoding("byte_bpe", pat_str=BYTE_BPE_SPLIT, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("byte_bpe", pat_str=BYTE_BPE_SPLIT, mergeable_ranks=ranks, special_tokens=special)
+
+
+#: White space as the split pattern knows it, in runs that its look-ahead must not go back over step by step.
+LONG_BLANK = re.compile(r"[^\S\x1c-\x1f]{100000,}")
+
+
+def token_ids(encoding: tiktoken.Encoding, text: str) -> list[int]:
+    """The ids of ``text`` as the ``tokenizers`` library gives them: special tokens' strings are those tokens."""
+    ids: list[int] = []
+    done = 0
+    for blank in LONG_BLANK.finditer(text):
+        end = blank.end()
+        if end < len(text) and not text.startswith(tuple(encoding.special_tokens_set), end):
+            end -= 1  # the last one belongs to what follows
+        ids += encoding.encode(text[done : blank.start()], allowed_special="all")
+        ids += encoding._encode_single_piece(text[blank.start() : end])
+        done = end
+    return ids + encoding.encode(text[done:], allowed_special="all")

@@ -24,6 +24,7 @@ import struct
 import zipfile
 from collections.abc import Iterator
 from typing import BinaryIO
+from urllib.parse import quote
 
 import pyarrow as pa
 import pyarrow.fs
@@ -220,7 +221,7 @@ def parse_record(compressed: bytes) -> tuple:
 def _open(uri: str) -> BinaryIO:
     """A file for random reads, by the URI that Spark lists it under."""
     uri = re.sub(r"^file:/+", "file:///", re.sub(r"^s3[an]:", "s3:", uri))
-    files, path = pyarrow.fs.FileSystem.from_uri(uri)
+    files, path = pyarrow.fs.FileSystem.from_uri(quote(uri, safe="/:@"))
     return files.open_input_file(path)
 
 

@@ -46,6 +46,9 @@ def test_spliced_copies_take_the_next_document(spark, documents, no_documents):
         assert row["n_chars"] == len(text) and row["edited_sha256"] == hashlib.sha256(edited).hexdigest()
         assert row["fingerprint"] == fingerprint(text.encode()) and row["edited_fingerprint"] == fingerprint(edited)
         assert row["near_next"] == likeness(row["fingerprint"], fingerprint(following.encode()))
+    lowest = -(1 << 63)
+    ends = spliced_likeness(spark.createDataFrame([(lowest, "first"), (None, "no id"), (5, "last")], "doc_id long, text string"))
+    assert {(r["doc_id"], r["n_chars"]) for r in ends.collect()} == {(lowest, 5), (None, 5), (5, 4)}
     assert spliced_likeness(documents).count() == fingerprint_documents(documents).count() == documents.count()
     assert spliced_likeness(no_documents).count() == 0
     assert spliced_likeness(frame.where("doc_id = 2")).first()["near_next"] == 1

@@ -5,14 +5,13 @@ import numpy as np
 from tokenizers import Tokenizer
 
 from frameops.llm.packing import balanced_windows, pack_documents, packed_windows
-from frameops.llm.vocabularies import vocabulary_path
+from frameops.llm.vocabularies import byte_bpe, read_vocabulary, token_ids, vocabulary_path
 
 PATH = vocabulary_path("byte_bpe_50k.json")
 
 
 def test_every_token_lies_in_one_piece_and_sequences_have_no_gaps(documents):
     library = Tokenizer.from_file(PATH)
-    library.encode_special_tokens = True
     pieces = pack_documents(documents, PATH).collect()
     expected = sorted([*library.encode(row["text"] or "", add_special_tokens=False).ids, 0] for row in documents.collect())
     by_document, by_sequence = defaultdict(list), defaultdict(list)
@@ -36,6 +35,17 @@ def test_every_token_lies_in_one_piece_and_sequences_have_no_gaps(documents):
         assert at <= 1024
 
 
+def test_ids_equal_the_library_s():
+    library, encoding = Tokenizer.from_file(PATH), byte_bpe(read_vocabulary(PATH))
+    long = 3_000_000
+    texts = [
+        "", "a<|endoftext|>b  <|endoftext|> <|endoftext", " " * long + "word", "one" + "\n \t" * (long // 3), " " * long + "<|endoftext|>",
+        "x" + " " * 100_000 + "\x1c" + "\u3000" * 100_001 + "!y", " " * 99_999 + "'s", "z" * long,
+    ]
+    for text in texts:
+        assert token_ids(encoding, text) == library.encode(text, add_special_tokens=False).ids
+
+
 def test_empty_table(no_documents):
     assert pack_documents(no_documents, PATH).collect() == []
 

@@ -16,7 +16,7 @@ SCHEMA = "page_id long, url string, html string"
 def test_round_trip(spark):
     rows = [(n, f"http://a.example/{n} x", f"<p>é {n % 7}</p>" * 50) for n in range(100)]
     rows += [(200, None, None), (201, "u", ""), (202, "http://b.example", "once\r\n\r\ntwice"), (None, "v", "only here")]
-    packages = write_archives(spark, spark.createDataFrame(rows, SCHEMA), run_folder(spark, "test-archives"))
+    packages = write_archives(spark, spark.createDataFrame(rows, SCHEMA), run_folder(spark, "test archives 100%"))
     records = {r["page_id"]: r for r in read_archives(spark, packages).collect()}
     assert len(records) == len(rows)
     groups = defaultdict(list)
