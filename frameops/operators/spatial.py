@@ -517,8 +517,8 @@ def _spread(points: DataFrame, offsets, bounds) -> DataFrame:
     arr = F.array(*[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy")) for dx, dy in offsets])
     spread = points.select(
         "id", F.inline(F.transform(arr, lambda o: F.struct(
-            (F.col("x") + o["dx"]).alias("cx"), (F.col("y") + o["dy"]).alias("cy"))))
-    )
+            F.try_add("x", o["dx"]).alias("cx"), F.try_add("y", o["dy"]).alias("cy"))))
+    )  # a cell beyond the range is null, and outside any bounds
     return spread.where(
         (F.col("cx") >= 0) & (F.col("cx") <= F.lit(max_x)) & (F.col("cy") >= 0) & (F.col("cy") <= F.lit(max_y))
     )

@@ -105,5 +105,5 @@ def best_routes_from_files(
     ``(route_id, itinerary, n_stops, length)``."""
     places = latest_locations(read_locations(spark, places_path).rows)
     scored = R.score_routes(read_routes(spark, routes_path, one_character_stops=one_character_stops), places)
-    valid = R.valid_scored_routes(scored)
-    return R.shortest_routes(spark, valid, k).select("route_id", "itinerary", "n_stops", "length")
+    valid = stored(R.valid_scored_routes(scored), "valid-routes")
+    return R.shortest_routes(valid, k).select("route_id", "itinerary", "n_stops", "length")

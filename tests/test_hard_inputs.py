@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from helpers import scale_dir
 from frameops.operators import distances as D
 from frameops.operators import graph as G
+from frameops.operators import routes as R
 from frameops.operators import spatial as S
 from frameops.plans import graph, grid, routes, spatial, text, validation
 from frameops.session import run_folder
@@ -53,6 +54,21 @@ def test_points_near_the_ends_of_64_bits(spark):
     assert S.closest_pairs(spark, frame.where("id in (3, 4)")).collect() == []
 
 
+def test_cells_at_the_ends_of_64_bits(spark):
+    most = (1 << 63) - 1
+    points = spark.createDataFrame([(1, most, most), (2, most - 1, most), (3, -most - 1, 0)], "id long, x long, y long")
+    cells = {(r.id, r.cx, r.cy) for r in S.neighbor_cells(points).collect()}
+    assert {c for c in cells if c[0] == 1} == {(1, most, most - 1), (1, most - 1, most), (1, most - 1, most - 1)}
+    assert {tuple(r.ids) for r in S.shared_cells(points).collect()} == {(1, 2)}
+
+
+def test_routes_between_far_places(spark):
+    far = 1 << 62
+    places = spark.createDataFrame([("A", far, 0), ("B", -far, 0), ("C", 3, 4)], "loc_id string, x long, y long")
+    routes = spark.createDataFrame([(1, 0, ["A", "B"]), (2, 0, ["C"]), (3, None, [])], "route_id long, batch int, stops array<string>")
+    assert {r.route_id: r.length for r in R.score_routes(routes, places).collect()} == {1: 3.0 * far, 2: 5.0, 3: None}
+
+
 def test_cell_table_keeps_earlier_merges(spark):
     path = run_folder(spark, "cells-test")
     layers = spark.createDataFrame([("007", 5, 5)], "layer string, n_i int, n_j int")

@@ -211,9 +211,9 @@ def test_route_lengths_and_ranking(spark):
     lengths = {r.route_id: r.length for r in scored.collect()}
     assert lengths == {1: 20.0, 2: 18.0, 3: 18.0, 4: 16.0}
     valid = R.valid_scored_routes(scored)
-    assert [r.route_id for r in R.shortest_routes(spark, valid, 2).collect()] == [4, 2]
+    assert [r.route_id for r in R.shortest_routes(valid, 2).collect()] == [4, 2]
     assert [r.batch for r in R.best_so_far(valid).orderBy("batch").collect()] == [0, 1, 3]
-    kept = R.replace_worst_routes(spark, valid.select("route_id", "batch", "itinerary", "n_stops", "length"),
+    kept = R.replace_worst_routes(valid.select("route_id", "batch", "itinerary", "n_stops", "length"),
                                   valid.where("route_id = 1").select("route_id", "batch", "itinerary", "n_stops", "length"), 1)
     assert sorted(r.route_id for r in kept.collect()) == [1, 4]
 
