@@ -10,8 +10,8 @@ Scaling notes:
   ``(degree, id)`` rank to the higher one. Each vertex then has at most
   ``O(sqrt(m))`` out-neighbours, so hubs do not blow up the work, and every
   triangle is found exactly once as the intersection of two sorted
-  out-neighbour arrays. Only ``m`` rows are shuffled; wedges are never
-  materialised as rows.
+  out-neighbour arrays. Those travel with the edges, at most ``O(m^1.5)`` ids in
+  all; wedges are never materialised as rows.
 * ``adjacency_lists`` builds one array per vertex whose length is its degree;
   ``symmetrize`` is the unbounded form of the same data.
 """
@@ -93,7 +93,7 @@ def descending_wedges(simple: DataFrame) -> DataFrame:
 
 def rank_oriented(simple: DataFrame) -> DataFrame:
     """Non-loop edges oriented from lower ``(degree, id)`` rank to higher: ``(src, dst)``."""
-    edges = simple.where(F.col("lo") != F.col("hi"))
+    edges = stored(simple.where(F.col("lo") != F.col("hi")), "edges")
     deg = (
         edges.select(F.explode(F.array("lo", "hi")).alias("vertex"))
         .groupBy("vertex")

@@ -6,9 +6,10 @@ other than space, tab, LF, CR and form feed; case, punctuation and Unicode
 form are kept, and keywords match tokens exactly.
 
 Scaling notes: the corpus is never shuffled whole. Lines are tokenised in
-place, tokens are semi-joined against the (small, size-checked) keyword set,
-and only matched occurrences move through the shuffle, with a map-side
-partial count. Re-ingested copies of a line are removed on the matched
+place, and a bitmap of the keywords' hashes drops nearly all other tokens
+before they become rows. The rest are semi-joined against the keyword set, and
+only matched occurrences move through the shuffle, with a map-side partial
+count. Re-ingested copies of a line are removed on the matched
 occurrences, keyed by ``(doc_id, line_no, pos)``, rather than on the full
 lines. ``keyword_postings`` builds one array per keyword whose length is the
 number of matching documents; ``keyword_counts`` is the unbounded form.
@@ -24,6 +25,11 @@ from frameops.operators.spatial import global_rank
 from frameops.session import stored
 
 
+# 64-bit words of the bitmap of keywords. Beyond some ten thousand keywords it lets more tokens
+# through to the join, which decides.
+BITMAP_WORDS = 2048
+
+
 def token_array(line: Column) -> Column:
     """Tokens of a line in order; a null line has none."""
     return F.filter(
@@ -55,13 +61,31 @@ def list_memberships(keyword_lists: DataFrame) -> DataFrame:
     ).select("list_id", "keyword").distinct()
 
 
+def _may_be_keyword(keywords: DataFrame):
+    """A test of token columns that every keyword passes, and few other tokens do."""
+    slot = F.xxhash64("keyword")
+    word = F.pmod(F.shiftright(slot, 6), F.lit(BITMAP_WORDS))
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), slot.bitwiseAND(63).cast("int"))
+    words = dict(keywords.groupBy(word.cast("int")).agg(F.bit_or(bit)).collect())
+    bitmap = F.lit([words.get(n, 0) for n in range(BITMAP_WORDS)]).cast("array<bigint>")
+
+    def test(token: Column) -> Column:
+        slot = F.xxhash64(token)
+        word = F.get(bitmap, F.pmod(F.shiftright(slot, 6), F.lit(BITMAP_WORDS)).cast("int"))
+        return F.getbit(word, slot.bitwiseAND(63).cast("int")) == 1
+
+    return test
+
+
 def keyword_occurrences(lines: DataFrame, keywords: DataFrame) -> DataFrame:
     """Matched token occurrences ``(keyword, doc_id, line_no, pos)``, each counted once.
 
     ``lines`` may hold re-ingested copies of a line (same ``doc_id`` and
     ``line_no``, identical text); they collapse here.
     """
-    tokens = tokenize(lines)
+    may_be_keyword = _may_be_keyword(keywords)
+    placed = F.transform(token_array(F.col("line")), lambda token, n: F.struct((n + 1).alias("pos"), token.alias("token")))
+    tokens = lines.select("doc_id", "line_no", F.inline(F.filter(placed, lambda t: may_be_keyword(t["token"]))))
     kw = keywords.select(F.col("keyword").alias("token"))
     matched = tokens.join(kw, "token", "left_semi")
     # The token is fixed by (doc_id, line_no, pos), so a plain distinct over all four

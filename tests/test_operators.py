@@ -47,6 +47,19 @@ def test_keyword_counts_and_postings(spark):
     assert out == {"TCP": "TCP\ta.txt 2 c d.txt 1 ", "UDP": "UDP\ta.txt 1 b.txt 2 "}
 
 
+def test_few_tokens_but_keywords_become_rows(spark):
+    from frameops.operators import text
+
+    words = [f"word{n}" for n in range(20_000)]
+    lines = spark.createDataFrame([("a", n, " ".join(words[n : n + 100])) for n in range(0, 20_000, 100)], "doc_id string, line_no long, line string")
+    keywords = spark.createDataFrame([(word,) for word in words[::100]], "keyword string")
+    may_be_keyword = text._may_be_keyword(keywords)
+    tokens = text.tokenize(lines)
+    assert tokens.join(keywords, tokens["token"] == keywords["keyword"]).where(~may_be_keyword(F.col("token"))).count() == 0
+    assert tokens.where(may_be_keyword(F.col("token"))).count() < 800
+    assert {(r.keyword, r.tf) for r in text.keyword_counts(lines, keywords).collect()} == {(word, 1) for word in words[::100]}
+
+
 def test_tokenize_positions_and_separators(spark):
     lines = spark.createDataFrame([("f", 1, "  a\t\tb\r\nc\u000bd  "), ("f", 2, ""), ("f", 3, None)],
                                   "doc_id string, line_no long, line string")
