@@ -13,7 +13,7 @@ the current result:
   the stored edge set and the triangles they close are counted once each
   (a triangle is credited to its least new edge).
 * ``merge_grid_cells``        -- each batch is merged and added to the cell table, which
-  settles corrections on read.
+  settles corrections on read; at the end of a run they become its next version.
 * ``score_routes``            -- each batch's routes are validated and scored against
   the locations; valid candidates are logged per batch and the least route id
   per itinerary is chosen on read, so a late route with a smaller id wins.
@@ -34,7 +34,7 @@ from frameops.operators import graph as G
 from frameops.operators import grid as W
 from frameops.operators import routes as R
 from frameops.operators.text import token_array
-from frameops.plans.grid import merge_into_cell_table
+from frameops.plans.grid import add_to_cell_table, publish_cell_table
 from frameops.session import stored
 from frameops.sources.lines import parse_edge_lines, route_stops_column
 from frameops.streaming.common import disk_backed_state, parquet_stream, read_batches, run_foreach_batch, write_batch
@@ -227,9 +227,10 @@ def merge_grid_cells(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         write_batch(W.out_of_range_cells(batch, shape), rejects_path, batch_id)
-        merge_into_cell_table(spark, table_path, batch, shape)
+        add_to_cell_table(spark, table_path, batch, shape)
 
     run_foreach_batch(readings, handle, checkpoint)
+    publish_cell_table(spark, table_path)
 
 
 # ---------------------------------------------------------------- route scoring

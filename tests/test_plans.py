@@ -23,7 +23,7 @@ QUERIES = [
     routes.route_legs, routes.valid_routes, routes.duplicate_routes, routes.route_rejections,
     routes.shortest_routes_per_batch, routes.approx_route_length_quantiles, routes.route_scoring_job,
     routes.replace_worst_routes, routes.evolve_routes,
-    grid.grid_cell_merge, grid.grid_laplacian, grid.wave_next_frame, grid.frame_totals,
+    grid.grid_cell_merge, grid.cell_history_job, grid.grid_laplacian, grid.wave_next_frame, grid.frame_totals,
     grid.grid_frames_job,
     validation.parse_error_report,
     streams.corpus_ingest_stream, streams.keyword_counts_stream, streams.keyword_counts_by_day,
