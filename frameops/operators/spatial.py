@@ -13,9 +13,9 @@ Scaling notes:
   itself and four of its neighbours (a half neighbourhood, so every pair of
   adjacent cells is visited once) -- a range join expressed as an equi-join.
 * The closest pair first takes an upper bound from real pairs: points are
-  sorted along three shifted Z-order curves, range-partitioned so that no
-  group or hot region lands in one task, and consecutive points are compared
-  inside each partition (vectorised with NumPy). The grid join then runs at
+  range-partitioned along three shifted Z-order curves, so that no group or
+  hot region lands in one task, and each is compared with the next one of its
+  partition. The grid join then runs at
   that radius, so only near pairs are ever formed. Coincident points are
   handled by grouping on ``(x, y)`` first, which keeps a location shared by
   many points from turning into a quadratic cell.
@@ -29,10 +29,8 @@ Scaling notes:
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
@@ -205,56 +203,14 @@ LARGEST_D2 = (1 << 63) - 1
 _SHIFTS = 3
 
 
-def _consecutive_bounds(batches: Iterator[pd.DataFrame], by: list[str]) -> Iterator[pd.DataFrame]:
-    """Per group, the least squared distance between rows adjacent in the partition's order."""
-    carry = None
-    best: dict = {}
-    for pdf in batches:
-        if carry is not None:
-            pdf = pd.concat([carry, pdf], ignore_index=True)
-        if len(pdf) == 0:
-            continue
-        keys = ["_k", *by]
-        same = np.ones(len(pdf), dtype=bool)
-        same[0] = False
-        for k in keys:
-            col = pdf[k].to_numpy()
-            eq = np.zeros(len(pdf), dtype=bool)
-            eq[1:] = col[1:] == col[:-1]
-            if pdf[k].isna().any():
-                na = pdf[k].isna().to_numpy()
-                eq[1:] |= na[1:] & na[:-1]
-            same &= eq
-        d2 = np.zeros(len(pdf))
-        for axis in ("x", "y"):
-            at = pdf[axis].to_numpy(dtype=np.int64)
-            step = np.diff(at).astype(np.float64)
-            # Far apart, integers wrap around, but then no distance fits into 64 bits anyway.
-            far = np.abs(np.diff(at.astype(np.float64))) > 2.0**32
-            d2[1:] += np.where(far, np.inf, step) ** 2
-        d2[d2 >= 2.0**62] = np.inf
-        d2[~same] = np.inf
-        frame = pdf[by].copy() if by else pd.DataFrame(index=pdf.index)
-        frame["_d2"] = d2
-        frame = frame[np.isfinite(frame["_d2"].to_numpy())]
-        if len(frame):
-            grouped = frame.groupby(by, dropna=False)["_d2"].min() if by else pd.Series([frame["_d2"].min()], index=[()])
-            for key, value in grouped.items():
-                key = key if isinstance(key, tuple) else (key,)
-                if key not in best or value < best[key]:
-                    best[key] = value
-        carry = pdf.iloc[[-1]]
-    if best:
-        rows = [(*k, v) for k, v in best.items()] if by else [(v,) for v in best.values()]
-        out = pd.DataFrame(rows, columns=[*by, "_d2"])
-        # Loosen by a relative 1e-9 plus one so that float rounding can only widen the bound.
-        out["bound"] = (np.ceil(out["_d2"].to_numpy() * (1 + 1e-9)) + 1).astype(np.int64)
-        yield out[[*by, "bound"]]
+def _squared_length(dx: Column, dy: Column) -> Column:
+    """Null above the range of 64 bits."""
+    return F.try_add(F.try_multiply(dx, dx), F.try_multiply(dy, dy))
 
 
 def pair_bounds(spark: SparkSession, points: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Per group with two or more points: ``by + (bound)``, a squared distance of a real pair
-    (slightly widened), so at least the closest pair's ``d2``."""
+    """Per group with two or more points: ``by + (bound)``, a squared distance of a real pair,
+    so at least the closest pair's ``d2``."""
     by = list(by)
     ext = points.agg(F.min("x"), F.max("x"), F.min("y"), F.max("y")).first()
     if ext is None or ext[0] is None:
@@ -272,18 +228,19 @@ def pair_bounds(spark: SparkSession, points: DataFrame, by: Sequence[str]) -> Da
         )
         keyed = part if keyed is None else keyed.unionByName(part)
     parts = default_parallelism(spark) * _SHIFTS
-    ordered = keyed.repartitionByRange(parts, "_k", *by, "_z").sortWithinPartitions("_k", *by, "_z")
-    schema = StructType([*[points.schema[c] for c in by], StructField("bound", LongType())])
-    local = ordered.mapInPandas(lambda it: _consecutive_bounds(it, by), schema)
+    # Whichever part of a curve a point falls in, the next point there makes a real pair.
+    curves = keyed.repartitionByRange(parts, "_k", *by, "_z").withColumn("_part", F.spark_partition_id())
+    after = Window.partitionBy("_part", "_k", *by).orderBy("_z")
+    steps = [F.try_subtract(F.lead(c).over(after), F.col(c)) for c in ("x", "y")]
+    local = curves.select(*by, _squared_length(*steps).alias("bound")).where("bound IS NOT NULL")
     # Any two distinct points of a group also bound it; this covers groups split across partitions.
     ends = points.groupBy(*by).agg(
         F.count(F.lit(1)).alias("_n"),
         F.min_by(F.struct("x", "y"), F.col("id")).alias("_p"),
         F.max_by(F.struct("x", "y"), F.col("id")).alias("_q"),
     ).where(F.col("_n") >= 2)
-    dx, dy = (F.try_subtract(F.col(f"_p.{c}"), F.col(f"_q.{c}")) for c in ("x", "y"))
-    d2 = F.try_add(F.try_multiply(dx, dx), F.try_multiply(dy, dy))
-    fallback = ends.select(*by, F.coalesce(d2, F.lit(LARGEST_D2)).alias("bound"))
+    steps = [F.try_subtract(F.col(f"_p.{c}"), F.col(f"_q.{c}")) for c in ("x", "y")]
+    fallback = ends.select(*by, F.coalesce(_squared_length(*steps), F.lit(LARGEST_D2)).alias("bound"))
     return local.unionByName(fallback).groupBy(*by).agg(F.min("bound").alias("bound"))
 
 
