@@ -2,14 +2,16 @@
 
 A fingerprint bit is set if it is set in most hashes of the text's shingles.
 Fingerprints at most ``max_distance`` bits apart are found by multi-index
-hashing: each is entered under the values that make up a small Hamming ball in
-each of its segments, the other segment as it is, and fingerprints that meet
-under a value are verified by their complete distance. With balls of half the
-distance, any two that are near enough meet.
-
-As a value holds both segments, few fingerprints can share one, however many
-documents are near copies of each other. Those that do are linked to one of
-them instead of to each other, and linked ones are merged into components by
+hashing: one table for each half of a fingerprint holds the fingerprints by
+the value of that half. Two that are near enough differ in one of their halves
+by no more than half the distance, so each fingerprint looks up the small
+Hamming ball around its value in each table, and what it meets there is
+verified by the complete distance.
+
+Near copies of one text can share a half by the thousand. Such a crowded value
+is split by the other half: its fingerprints are entered under the complete
+values around them, which few can share, and linked to one of those they meet
+instead of to each other. Linked fingerprints are merged into components by
 rounds of joins, each of which is written out.
 """
 
@@ -25,9 +27,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from frameops.operators.graph import connected_components
-from frameops.session import run_folder
+from frameops.session import run_folder, stored
 
 SEGMENT_BITS = 32
+#: Fingerprints with one value of a half from which on the other half splits them.
+CROWD = 64
 #: Seed of the shingle hashes.
 SEED = 42
 #: Hashes whose bits are counted at a time, so that a very long text takes little memory.
@@ -78,35 +82,49 @@ def simhash_documents(
     )
 
 
-def _ball_masks(radius: int) -> list[tuple[int, int]]:
-    """``(mask, bits)`` of each change of at most ``radius`` bits, built from balls in the two segments."""
-    segment = [sum(1 << b for b in bits) for n in range(radius + 1) for bits in combinations(range(SEGMENT_BITS), n)]
-    signed = lambda mask: mask - (1 << 64) if mask >> 63 else mask
-    return [
-        (signed(low | high << SEGMENT_BITS), low.bit_count() + high.bit_count())
-        for low in segment
-        for high in segment
-        if low.bit_count() + high.bit_count() <= radius
-    ]
+def _ball(radius: int, bits: int) -> list[int]:
+    """Each change of at most ``radius`` of ``bits`` bits, as a signed 64-bit mask."""
+    masks = [sum(1 << b for b in changed) for n in range(radius + 1) for changed in combinations(range(bits), n)]
+    return [mask - (1 << 64) if mask >> 63 else mask for mask in masks]
 
 
-def near_links(fingerprints: DataFrame, max_distance: int) -> DataFrame:
+def near_links(fingerprints: DataFrame, max_distance: int, crowd: int = CROWD) -> DataFrame:
     """``(a, b)``: links that join any two distinct fingerprints at most ``max_distance`` bits apart, directly or through others.
 
-    Each link is itself between fingerprints that near.
+    Each link is itself between fingerprints that near. Values of a half that
+    more than ``crowd`` fingerprints have are split by the other half.
     """
+    low = F.col("fingerprint").bitwiseAND(F.lit((1 << SEGMENT_BITS) - 1))
+    high = F.shiftrightunsigned("fingerprint", SEGMENT_BITS)
+    table = fingerprints.select("fingerprint", F.explode(F.array(low, high + F.lit(1 << SEGMENT_BITS))).alias("value"))
+    crowded = stored(table.groupBy("value").agg(F.count("*").alias("n")).where(F.col("n") > crowd).select("value"), "crowded-values")
+    # Of two values, only the smaller one looks up the other.
+    ball = F.array(*[F.lit(mask).cast("long") for mask in _ball(max_distance // 2, SEGMENT_BITS)])
+    lookups = (
+        table.select(F.col("fingerprint").alias("a"), F.col("value").alias("own"), F.explode(ball).alias("mask"))
+        .select("a", "own", F.col("own").bitwiseXOR(F.col("mask")).alias("value"))
+        .where("value >= own")
+        .drop("own")
+    )
+    met = lookups.join(table.join(crowded, "value", "left_anti").withColumnRenamed("fingerprint", "b"), "value")
+    in_crowds = lookups.join(crowded, "value", "left_semi").select(F.col("a").alias("fingerprint")).distinct()
+    return _near(met.select("a", "b"), max_distance).union(_links_in_crowds(in_crowds, max_distance)).distinct()
+
+
+def _near(pairs: DataFrame, max_distance: int) -> DataFrame:
+    return pairs.where((F.col("a") != F.col("b")) & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_distance))
+
+
+def _links_in_crowds(fingerprints: DataFrame, max_distance: int) -> DataFrame:
+    """Links as in ``near_links``, from fingerprints that meet at a complete value halfway between them."""
     radius = -(-max_distance // 2)
-    masks = F.array(*[F.struct(F.lit(mask).alias("mask"), F.lit(bits).alias("bits")) for mask, bits in _ball_masks(radius)])
-    entries = fingerprints.select("fingerprint", F.explode(masks).alias("change")).select(
-        F.col("fingerprint").bitwiseXOR(F.col("change.mask")).alias("value"), "fingerprint", F.col("change.bits").alias("bits")
+    ball = F.array(*[F.lit(mask).cast("long") for mask in _ball(radius, 2 * SEGMENT_BITS)])
+    entries = fingerprints.select("fingerprint", F.explode(ball).alias("mask")).select(
+        F.col("fingerprint").bitwiseXOR(F.col("mask")).alias("value"), "fingerprint", F.bit_count("mask").alias("bits")
     )
     # Whoever is near enough to the value to be within the distance of all others there is their centre.
     centre = F.min(F.when(F.col("bits") <= max_distance - radius, F.col("fingerprint"))).over(Window.partitionBy("value"))
-    return (
-        entries.select(F.col("fingerprint").alias("a"), centre.alias("b"))
-        .where((F.col("a") != F.col("b")) & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_distance))
-        .distinct()
-    )
+    return _near(entries.select(F.col("fingerprint").alias("a"), centre.alias("b")), max_distance)
 
 
 def near_duplicate_components(

@@ -27,8 +27,8 @@ def least_reachable(nodes, near):
     return root
 
 
-@pytest.mark.parametrize("distance", [0, 1, 2, 3, 4])
-def test_components_equal_brute_force(spark, distance):
+@pytest.mark.parametrize(("distance", "crowd"), [(0, 64), (1, 64), (1, 1), (2, 64), (2, 3), (2, 0), (3, 2), (4, 64)])
+def test_components_equal_brute_force(spark, distance, crowd):
     rng = random.Random(distance)
     values = {0, -1, 1 << 62, -(1 << 63)}
     for _ in range(12 if distance > 2 else 40):
@@ -40,7 +40,7 @@ def test_components_equal_brute_force(spark, distance):
             values.add(value)
     bits = lambda a, b: ((a ^ b) & ((1 << 64) - 1)).bit_count()
     expected = least_reachable(sorted(values), lambda a, b: bits(a, b) <= distance)
-    links = near_links(spark.createDataFrame([(v,) for v in values], "fingerprint long"), distance)
+    links = near_links(spark.createDataFrame([(v,) for v in values], "fingerprint long"), distance, crowd)
     found = {r["node"]: r["root"] for r in connected_components(links).collect()}
     assert {v: found.get(v, v) for v in values} == expected
 
