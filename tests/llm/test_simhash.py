@@ -62,6 +62,11 @@ def test_documents(spark, documents, no_documents):
     assert without_near_duplicates(spark, no_documents).count() == near_duplicate_components(spark, no_documents).count() == 0
 
 
+def test_balls_of_values_are_not_broadcast(spark, capsys):
+    near_links(spark.createDataFrame([(1,), (3,)], "fingerprint long"), 2).explain()
+    assert "SortMergeJoin" in capsys.readouterr().out
+
+
 def test_long_text():
     text = "a b " * 100_000 + "C"
     assert simhash(text) & (1 << 64) - 1 == plain_simhash(text)
