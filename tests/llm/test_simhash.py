@@ -67,6 +67,11 @@ def test_balls_of_values_are_not_broadcast(spark, capsys):
     assert "SortMergeJoin" in capsys.readouterr().out
 
 
+def test_kept_documents_are_not_broadcast(spark, documents, capsys):
+    without_near_duplicates(spark, documents).explain()
+    assert "BroadcastHashJoin" not in capsys.readouterr().out
+
+
 def test_long_text():
     text = "a b " * 100_000 + "C"
     assert simhash(text) & (1 << 64) - 1 == plain_simhash(text)
