@@ -238,6 +238,18 @@ def test_route_rejections_in_rule_order(spark):
     assert got == {1: "repeated_stop", 2: "empty", 3: "unknown_stop", 5: "duplicate", 6: "empty"}
 
 
+def test_hashed_itineraries_are_checked_alike(spark):
+    routes, locs = route_inputs(spark, [(1, 0, "A A B"), (2, 0, ""), (3, 0, "A X"), (4, 0, "A B"), (5, 1, "A  B"), (6, 1, "B A")])
+    named, hashed = (R.route_checks(R.score_routes(routes, locs, hashed=h)).drop("itinerary").collect() for h in (False, True))
+    assert sorted(map(repr, named)) == sorted(map(repr, hashed))
+
+
+def test_stops_return_to_their_route_uncollected(spark, capsys):
+    routes, locs = route_inputs(spark, [(1, 0, "A B C")])
+    R.score_routes(routes, locs).explain()
+    assert "collect_list" not in capsys.readouterr().out
+
+
 def test_valid_itineraries_with_stop_count(spark):
     routes, _ = route_inputs(spark, [(1, 0, "A A B"), (2, 0, "A B C"), (3, 0, "A B"), (4, 0, "A B C")])
     assert {r.route_id for r in R.valid_itineraries(routes).collect()} == {2, 3}
