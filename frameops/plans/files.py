@@ -45,7 +45,7 @@ def itinerary_lengths_from_files(
     """
     places = latest_locations(read_locations(spark, places_path).rows)
     scored = R.score_routes(read_routes(spark, routes_path, one_character_stops=one_character_stops), places)
-    checked = stored(R.route_checks(scored), "checked-routes")
+    checked = R.route_checks(stored(scored, "scored-routes"))
     if rejects_dir:
         checked.where("reason IS NOT NULL").select("route_id", "reason").write.mode("overwrite").parquet(rejects_dir)
     itinerary = F.replace("itinerary", F.lit(" "), F.lit("")) if one_character_stops else F.col("itinerary")
@@ -105,5 +105,5 @@ def best_routes_from_files(
     ``(route_id, itinerary, n_stops, length)``."""
     places = latest_locations(read_locations(spark, places_path).rows)
     scored = R.score_routes(read_routes(spark, routes_path, one_character_stops=one_character_stops), places)
-    valid = stored(R.valid_scored_routes(scored), "valid-routes")
+    valid = stored(R.valid_scored_routes(stored(scored, "scored-routes")), "valid-routes")
     return R.shortest_routes(valid, k).select("route_id", "itinerary", "n_stops", "length")
