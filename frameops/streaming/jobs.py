@@ -256,7 +256,7 @@ def score_route_stream(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         routes = batch.dropDuplicates(["route_id"]).select("route_id", "batch", route_stops_column().alias("stops"))
-        scored = R.score_routes(routes, locs)
+        scored = stored(R.score_routes(routes, locs), "scored-routes")
         passing = (F.col("n_stops") > 0) & ~F.col("repeated") & (F.col("unknown") == 0)
         write_batch(scored.where(passing).select("route_id", "batch", "itinerary", "n_stops", "length"),
                     log_path, batch_id)
