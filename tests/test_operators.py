@@ -289,6 +289,15 @@ def test_evolution_keeps_stop_sets_and_never_worsens(spark):
     assert all(abs(rescored[r.route_id] - r.length) < 1e-9 for r in after)
 
 
+def test_a_generation_looks_up_no_places(spark, capsys):
+    routes, locs = route_inputs(spark, [(1, 0, "B A C"), (2, 0, "A B C"), (3, 0, "A B")])
+    population = routes.withColumns({"length": F.lit(99.0), "_species": F.size("stops")})
+    located = R._with_species_size(R._with_places(population, locs))
+    assert {r.route_id: r._alone for r in located.collect()} == {1: False, 2: False, 3: True}
+    R._next_generation(located.localCheckpoint(), 1).explain()
+    assert "posexplode" not in capsys.readouterr().out
+
+
 def test_only_heavy_keys_are_salted(spark):
     from frameops.operators.joins import HOT_KEY_FACTOR, hot_keys, with_salts
 
