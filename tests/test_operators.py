@@ -250,6 +250,26 @@ def test_stops_return_to_their_route_uncollected(spark, capsys):
     assert "collect_list" not in capsys.readouterr().out
 
 
+def test_a_block_asks_for_each_place_once(spark, capsys):
+    locs = spark.createDataFrame([("A", 3, 4), ("B", 6, 8), ("C", 6, 0)], "loc_id string, x long, y long")
+    lines = spark.createDataFrame([(n, 0, "A B C") for n in range(50)], "route_id long, batch int, line string")
+    legs = R.route_legs(parse_route_lines(R.in_blocks(lines, 4)), locs, blocks=4)
+    legs.explain()
+    plan = capsys.readouterr().out
+    # Stops are never dealt out by their own route or place, only the distinct places of a block are.
+    assert "hashpartitioning(block" not in plan and plan.count("shufflepartitionidpassthrough") >= 2
+    assert "BroadcastExchange" not in plan
+    assert sorted({(r.seq, r.leg) for r in legs.collect()}) == [(1, 5.0), (2, 5.0), (3, 8.0)] and legs.count() == 150
+
+
+def test_routes_in_several_blocks_are_scored_alike(spark):
+    locs = spark.createDataFrame([("A", 3, 4), ("B", 6, 8), ("C", 6, 0)], "loc_id string, x long, y long")
+    lines = spark.createDataFrame([(n, n % 3, ["A B", "C", "", "B X", None][n % 5]) for n in range(40)] * 2, "route_id long, batch int, line string")
+    whole = R.score_routes(parse_route_lines(lines), locs)
+    parts = R.score_routes(parse_route_lines(R.in_blocks(lines, 7)), locs, blocks=7)
+    assert sorted(map(repr, parts.collect())) == sorted(map(repr, whole.collect())) and parts.count() == 40
+
+
 def test_valid_itineraries_with_stop_count(spark):
     routes, _ = route_inputs(spark, [(1, 0, "A A B"), (2, 0, "A B C"), (3, 0, "A B"), (4, 0, "A B C")])
     assert {r.route_id for r in R.valid_itineraries(routes).collect()} == {2, 3}
