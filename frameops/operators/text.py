@@ -28,6 +28,10 @@ from frameops.session import stored
 # 64-bit words of the bitmap of keywords. Beyond some ten thousand keywords it lets more tokens
 # through to the join, which decides.
 BITMAP_WORDS = 2048
+# Lines that one task splits into tokens and counts.
+TASK_LINES = 50_000
+# Terms of files that one task ranks.
+TASK_TERMS = 500_000
 
 
 def token_array(line: Column) -> Column:
@@ -44,6 +48,12 @@ def tokenize(lines: DataFrame) -> DataFrame:
     ).select("doc_id", "line_no", (F.col("pos0") + 1).cast("int").alias("pos"), "token")
 
 
+def distinct_lines(lines: DataFrame) -> DataFrame:
+    """Each of the ``(doc_id, line_no, line)`` rows once, in partitions that hold as many lines however large the corpus."""
+    parts = max(1, -(-lines.count() // TASK_LINES))
+    return lines.repartition(parts, "doc_id", "line_no").distinct()
+
+
 def keyword_set(keyword_lists: DataFrame, list_id: int | None = None) -> DataFrame:
     """Distinct non-null, non-empty keywords, of one list or of all lists (``keyword`` column)."""
     kw = keyword_lists
@@ -184,7 +194,9 @@ def key_terms(lines: DataFrame, files: int, k: int = 10) -> DataFrame:
     """
     if k < 1:
         raise ValueError("k must be at least 1")
-    counts = tokenize(lines).groupBy("token", "doc_id").agg(F.count(F.lit(1)).alias("tf"))
+    counts = stored(tokenize(lines).groupBy("token", "doc_id").agg(F.count(F.lit(1)).alias("tf")), "token-counts")
+    # Stored counts are so compact that a task would read very many, and sort them all to find the first of each file.
+    parts = max(1, -(-counts.count() // TASK_TERMS))
     order = Window.partitionBy("doc_id").orderBy(F.desc("score"), "token")
-    ranked = tf_idf(stored(counts, "token-counts"), "token", files).withColumn("rank", F.row_number().over(order))
+    ranked = tf_idf(counts, "token", files).repartition(parts, "token").withColumn("rank", F.row_number().over(order))
     return ranked.where(F.col("rank") <= k).select("doc_id", "rank", "token", "tf", "score")

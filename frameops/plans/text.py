@@ -111,7 +111,7 @@ def file_ranking_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def key_terms_per_file(spark: SparkSession, tables_dir: str, k: int = DEFAULT_TERMS) -> DataFrame:
     """The ``k`` terms that set each file apart from the others: ``(doc_id, rank, token, tf, score)``."""
-    return T.key_terms(corpus_rows(spark, tables_dir).distinct(), _file_count(spark, tables_dir), k)
+    return T.key_terms(T.distinct_lines(corpus_rows(spark, tables_dir)), _file_count(spark, tables_dir), k)
 
 
 _LINES_SQL = r"""

@@ -11,6 +11,7 @@ from frameops.operators import distances as D
 from frameops.operators import graph as G
 from frameops.operators import routes as R
 from frameops.operators import spatial as S
+from frameops.operators import text as T
 from frameops.plans import graph, grid, routes, spatial, text, validation
 from frameops.session import run_folder
 from frameops.sources.files import read_routes
@@ -104,3 +105,10 @@ def test_empty_tables(spark, tmp_path, query):
     result = query(spark, str(tmp_path))
     assert result.columns == query(spark, source).columns
     assert result.count() <= 1
+
+
+def test_lines_of_a_large_corpus_are_dealt_to_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(T, "TASK_LINES", 10)
+    lines = spark.range(100).selectExpr("concat('file ', id % 7) as doc_id", "cast(id as int) as line_no", "'a b' as line")
+    once = T.distinct_lines(lines.union(lines))
+    assert once.count() == 100 and once.rdd.getNumPartitions() == 20
