@@ -1,6 +1,7 @@
 """Hand-sized cases for each operator family, with inputs built in the test."""
 
 import os
+import re
 import tempfile
 
 import pytest
@@ -262,6 +263,15 @@ def test_a_block_asks_for_each_place_once(spark, capsys):
     assert sorted({(r.seq, r.leg) for r in legs.collect()}) == [(1, 5.0), (2, 5.0), (3, 8.0)] and legs.count() == 150
 
 
+def test_places_are_looked_up_in_as_many_partitions_as_there_are_blocks(spark, monkeypatch):
+    monkeypatch.setattr(R, "BLOCK_ROUTES", 2)
+    submitted = spark.createDataFrame([(n, 0, ["a", "b"]) for n in range(40)], "route_id long, batch int, stops array<string>")
+    places = spark.createDataFrame([("a", 3, 4), ("b", 3, 5)], "loc_id string, x long, y long")
+    scored = R.score_routes(submitted, places)
+    assert re.search(r"hashpartitioning\(loc_id#\d+, 20\)", scored._jdf.queryExecution().executedPlan().toString())
+    assert {(row["unknown"], row["length"]) for row in scored.collect()} == {(0, 6.0)}
+
+
 def test_routes_in_several_blocks_are_scored_alike(spark):
     locs = spark.createDataFrame([("A", 3, 4), ("B", 6, 8), ("C", 6, 0)], "loc_id string, x long, y long")
     lines = spark.createDataFrame([(n, n % 3, ["A B", "C", "", "B X", None][n % 5]) for n in range(40)] * 2, "route_id long, batch int, line string")
