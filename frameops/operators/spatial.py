@@ -396,15 +396,63 @@ def k_closest_pairs(spark: SparkSession, points: DataFrame, k: int) -> DataFrame
     return ranked.where(F.col("rank") < k).select((F.col("rank") + 1).cast("int").alias("rank"), *PAIR_COLUMNS)
 
 
+def _others_of_cells(cells: DataFrame, places: DataFrame, level: int) -> DataFrame:
+    """``cells`` ``(id, x, y, cx, cy, ...)`` with every place ``near_id, near_x, near_y`` of their cell, and its ``d2``."""
+    near = places.select(*[F.col(name).alias(f"near_{name}") for name in ("id", "x", "y")])
+    # The places' cells are not columns, so that they are not shuffled along.
+    in_cell = (F.col("cx") == F.shiftright("near_x", level)) & (F.col("cy") == F.shiftright("near_y", level))
+    d2 = squared_distance(F.col("x"), F.col("y"), F.col("near_x"), F.col("near_y"))
+    return cells.join(near, in_cell).withColumn("d2", d2)
+
+
+def _bounds_within_cells(points: DataFrame, places: DataFrame, level: int) -> DataFrame:
+    """``(id, x, y, bound)``: the least squared distance of each point to another place of its cell, or null."""
+    cells = points.select("id", "x", "y", F.shiftright("x", level).alias("cx"), F.shiftright("y", level).alias("cy"))
+    # A point meets itself too, so that it stays in the table when it meets no other.
+    # Grouped by the cell as well, the pairs stay where the join made them.
+    met = _others_of_cells(cells, places, level).groupBy("cx", "cy", "id", "x", "y")
+    return met.agg(F.min(F.when(F.col("d2") > 0, F.col("d2"))).alias("bound")).drop("cx", "cy")
+
+
+def _reached_cells(points: DataFrame, level: int) -> DataFrame:
+    """``(id, x, y, bound, cx, cy)``: the cells that hold places within the ``bound`` of each point ``(id, x, y, bound)``.
+
+    No ``bound``, a squared distance, is above the squared side of a cell.
+    """
+
+    def gaps(axis: str) -> dict[int, Column]:
+        """Squared distance to the cells before, at and after the point's own."""
+        if level == TOP_LEVEL:
+            return dict.fromkeys((-1, 0, 1), F.lit(0).cast("bigint"))
+        inside = F.col(axis).bitwiseAND(F.lit((1 << level) - 1))
+        return {-1: (inside + 1) * (inside + 1), 0: F.lit(0).cast("bigint"), 1: (F.lit(1 << level) - inside) * (F.lit(1 << level) - inside)}
+
+    across, along = gaps("x"), gaps("y")
+    reached = F.array(*[
+        F.when(across[dx] <= F.col("bound") - along[dy], F.struct(
+            (F.shiftright("x", level) + dx).alias("cx"), (F.shiftright("y", level) + dy).alias("cy")))
+        for dx, dy in [(0, 0), *MOORE_OFFSETS]
+    ])
+    return points.select("id", "x", "y", "bound", F.inline(F.filter(reached, lambda cell: cell.isNotNull())))
+
+
+def _nearest_within_bounds(points: DataFrame, places: DataFrame, level: int) -> DataFrame:
+    """``(id, x, y, near_id, near_x, near_y, d2)``: the nearest other place of each point ``(id, x, y, bound)``."""
+    near = _others_of_cells(_reached_cells(points, level), places, level).where("d2 > 0 AND d2 <= bound")
+    nearest = near.groupBy("id", "x", "y").agg(F.min(F.struct("d2", "near_x", "near_y", "near_id")).alias("near"))
+    return nearest.select("id", "x", "y", "near.near_id", "near.near_x", "near.near_y", "near.d2")
+
+
 def nearest_neighbors(spark: SparkSession, points: DataFrame) -> DataFrame:
     """``(id, x, y, near_id, near_x, near_y, d2, distance)``: the nearest other point of every point.
 
     Ties go to the neighbour first in ``(x, y, id)`` order. A point has no row
     if no squared distance to another fits into 64 bits.
 
-    Points look for neighbours in the cells around them. Those that find none
-    within a cell's side look again among cells four times as wide; they are
-    few in any cell, as none has another point near it.
+    A point first takes a bound from the others in its own cell, and then looks only
+    into those cells around it that the bound reaches. Points with none within a
+    cell's side try again in cells four times as wide; they are few in any cell, as
+    none has another point of its cell near it.
     """
     pts = stored(points.select("id", "x", "y"), "points")
     places = stored(pts.groupBy("x", "y").agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("n")), "locations")
@@ -418,31 +466,16 @@ def nearest_neighbors(spark: SparkSession, points: DataFrame) -> DataFrame:
     )
 
     waiting = places.where("n = 1").select("id", "x", "y")
-    around = F.array(*[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy")) for dx, dy in [(0, 0), *MOORE_OFFSETS]])
     level = max(1, _crowded_level(places, 4 * places.count() + 1) - 1)
-    while not waiting.isEmpty():
-        cx, cy = F.shiftright("x", level), F.shiftright("y", level)
-        probe = waiting.select(
-            F.struct("id", "x", "y").alias("p"),
-            F.inline(F.transform(around, lambda o: F.struct((cx + o["dx"]).alias("cx"), (cy + o["dy"]).alias("cy")))),
-        )
-        target = places.select(F.struct("x", "y", "id").alias("q"), cx.alias("cx"), cy.alias("cy"))
-        d2 = squared_distance(F.col("p.x"), F.col("p.y"), F.col("q.x"), F.col("q.y"))
-        # A point meets itself too, so that it stays in the table when it meets no other.
-        other = F.when(d2 > 0, F.struct(d2.alias("d2"), F.col("q.x"), F.col("q.y"), F.col("q.id")))
-        tried = probe.join(target, ["cx", "cy"]).groupBy("p.id", "p.x", "p.y").agg(F.min(other).alias("near"))
-        tried = stored(tried, "nearest")
-        settled = F.coalesce(F.col("near.d2") <= min(1 << 2 * level, LARGEST_D2), F.lit(False))
-        found = found.unionByName(
-            tried.where(settled).select(
-                "id", "x", "y", F.col("near.id").alias("near_id"), F.col("near.x").alias("near_x"),
-                F.col("near.y").alias("near_y"), F.col("near.d2").alias("d2"),
-            )
-        )
-        if level == TOP_LEVEL:
-            break
-        waiting = tried.where(~settled).select("id", "x", "y")
+    while level < TOP_LEVEL and not waiting.isEmpty():
+        bounds = stored(_bounds_within_cells(waiting, places, level), "neighbour-bounds")
+        bounded = F.coalesce(F.col("bound") <= 1 << 2 * level, F.lit(False))
+        found = found.unionByName(_nearest_within_bounds(bounds.where(bounded), places, level))
+        waiting = bounds.where(~bounded).select("id", "x", "y")
         level = min(level + 2, TOP_LEVEL)
+    # Cells of the top level are so wide that those around a point hold all that can count.
+    rest = waiting.withColumn("bound", F.lit(LARGEST_D2))
+    found = found.unionByName(_nearest_within_bounds(rest, places, TOP_LEVEL))
     return found.withColumn("distance", F.sqrt(F.col("d2").cast("double")))
 
 

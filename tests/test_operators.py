@@ -210,6 +210,15 @@ def test_point_parser(spark):
     assert sorted(r.line_id for r in parsed.rejects.collect()) == [2, 3, 5]
 
 
+def test_a_point_looks_for_neighbours_only_in_cells_that_its_bound_reaches(spark):
+    points = spark.createDataFrame([(1, 8, 8, 9), (2, 1, 8, 4), (3, 1, -2, 8), (4, 15, 0, 256)], "id long, x long, y long, bound long")
+    reached = S._reached_cells(points, 4).groupBy("id").agg(F.sort_array(F.collect_list(F.array("cx", "cy"))).alias("cells"))
+    assert {row.id: row.cells for row in reached.collect()} == {
+        1: [[0, 0]], 2: [[-1, 0], [0, 0]], 3: [[-1, -1], [-1, 0], [0, -1], [0, 0]],
+        4: [[-1, 0], [0, -1], [0, 0], [0, 1], [1, -1], [1, 0]],
+    }
+
+
 # ---------------------------------------------------------------- routes
 
 
