@@ -8,8 +8,10 @@
   buckets of the vertices, and a round with few candidates reads only the pages
   that hold their buckets. Files of many rounds are merged in growing sizes, so
   long searches rewrite each distance a few times in all, not every round.
-* The edges are hash-partitioned by source once and reused every round, with the
-  out-edges of hub vertices salted over several partitions.
+* The edges are hash-partitioned and sorted by source once and reused every round,
+  with the out-edges of hub vertices salted over several partitions.
+* Distances from several starts stand side by side in one row per vertex, so the
+  edges out of a vertex are followed once for all of them.
 * Asked for one target, two searches run towards each other, and each stops
   where the other one has been (``least_distance``, ``least_path``).
 
@@ -19,7 +21,7 @@ A distance above the 64-bit range counts as not reached. One below it fails.
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from frameops.operators.joins import hot_keys, with_salts
@@ -29,6 +31,8 @@ from frameops.session import default_parallelism, run_folder, stored
 BUCKETS = 1024
 # Runs of files of one size that are merged into one of the next size.
 MERGE_RUNS = 16
+# Starts whose distances share a row.
+STARTS_PER_ROW = 8
 _LEAST, _GREATEST = -(1 << 63), (1 << 63) - 1
 
 
@@ -64,19 +68,15 @@ def unit_edges(edges: DataFrame) -> DataFrame:
     return edges.select("src", "dst").distinct().withColumn("weight", F.lit(1).cast("bigint"))
 
 
-def _nearest(reached: DataFrame) -> DataFrame:
-    """The least distance per source and vertex, with the vertex it came from."""
-    best = reached.groupBy("source", "vertex", "bucket").agg(F.min(F.struct("distance", "parent")).alias("m"))
-    return best.select("source", "vertex", "m.distance", "m.parent", "bucket")
-
-
 class _Search:
     """Vertices reached from some starts, with the least distances known so far.
 
-    ``frontier`` holds what the last round improved.
+    Stored rows are ``(pack, vertex, d0, d1, ..., bucket)``: a pack of starts, and for
+    each of them the distance to the vertex, or null. With ``parents``, it is a struct of
+    the distance and the vertex it came from. ``frontier`` holds what the last round improved.
     """
 
-    def __init__(self, edges: DataFrame, starts: list[str], number: str):
+    def __init__(self, edges: DataFrame, starts: list[str], number: str, parents: bool = True):
         spark = edges.sparkSession
         parts = default_parallelism(spark)
         self.hot = hot_keys(edges, "src", parts)
@@ -84,16 +84,33 @@ class _Search:
             with_salts(edges, "src", self.hot)
             .select("src", "dst", "weight", F.pmod(F.xxhash64("dst"), "salts").cast("int").alias("salt"))
             .repartition(parts, "src", "salt")
+            .sortWithinPartitions("src", "salt")
             .persist(StorageLevel.MEMORY_AND_DISK)
         )
-        self.number, self.folder, self.written, self.runs = number, run_folder(spark, "distances"), 0, []
-        self.schema = f"source string, vertex string, distance {number}, parent string, bucket int"
-        at_start = spark.createDataFrame([(s, s) for s in starts], "source string, vertex string")
-        self._keep(at_start.selectExpr("*", f"cast(0 as {number}) as distance", "cast(null as string) as parent", self._bucket()))
+        self.starts, self.number, self.parents = starts, number, parents
+        self.folder, self.written, self.runs = run_folder(spark, "distances"), 0, []
+        width = max(1, min(len(starts), STARTS_PER_ROW))
+        self.columns = [f"d{i}" for i in range(width)]
+        kind = f"struct<distance: {number}, parent: string>" if parents else number
+        self.schema = f"pack int, vertex string, {', '.join(f'{name} {kind}' for name in self.columns)}, bucket int"
+        at_start = spark.createDataFrame([(i // width, s, i % width) for i, s in enumerate(starts)], "pack int, vertex string, slot int")
+        zero = self._reached(F.lit(0).cast(number), F.lit(None).cast("string"))
+        self._keep(at_start.select("pack", "vertex", *[F.when(F.col("slot") == i, zero).alias(name) for i, name in enumerate(self.columns)], self._bucket()))
 
     @staticmethod
-    def _bucket() -> str:
-        return f"cast(pmod(xxhash64(vertex), {BUCKETS}) as int) as bucket"
+    def _bucket() -> Column:
+        return F.pmod(F.xxhash64("vertex"), F.lit(BUCKETS)).cast("int").alias("bucket")
+
+    def _reached(self, distance: Column, parent: Column) -> Column:
+        return F.when(distance.isNotNull(), F.struct(distance.alias("distance"), parent.alias("parent"))) if self.parents else distance
+
+    def distance(self, name: str) -> Column:
+        """The distance in a column of stored rows."""
+        return F.col(name)["distance"] if self.parents else F.col(name)
+
+    def _nearest(self, rows: DataFrame) -> DataFrame:
+        """One row per pack and vertex, with the least distance from each start."""
+        return rows.groupBy("pack", "vertex", "bucket").agg(*[F.min(name).alias(name) for name in self.columns])
 
     def _write(self, distances: DataFrame) -> str:
         self.written += 1
@@ -110,12 +127,12 @@ class _Search:
         self.runs.append((0, path))
         while len(self.runs) >= MERGE_RUNS and self.runs[-MERGE_RUNS][0] == self.runs[-1][0]:
             size, same = self.runs[-1][0], [path for _, path in self.runs[-MERGE_RUNS:]]
-            self.runs[-MERGE_RUNS:] = [(size + 1, self._write(_nearest(self._read(*same))))]
+            self.runs[-MERGE_RUNS:] = [(size + 1, self._write(self._nearest(self._read(*same))))]
 
     def known(self, near: DataFrame, buckets: list[int]) -> DataFrame:
-        """All distances written for the vertices of ``near`` ``(source, vertex)``, which lie in ``buckets``."""
+        """The least distances so far to the vertices of ``near`` ``(pack, vertex)``, which lie in ``buckets``."""
         reached = self._read(*[path for _, path in self.runs]).where(F.col("bucket").isin(buckets))
-        return reached.join(near.select("source", "vertex"), ["source", "vertex"], "left_semi")
+        return self._nearest(reached.join(near.select("pack", "vertex"), ["pack", "vertex"], "left_semi"))
 
     def advance(self, below: int | None = None) -> list[int]:
         """Follow the edges out of the frontier; what improves on the distances known, and is less than ``below``, is the next one.
@@ -123,27 +140,40 @@ class _Search:
         Returns the buckets of the vertices that the edges led to, none at the end of the search.
         """
         frontier = with_salts(self.frontier, "vertex", self.hot).select(
-            "source", "vertex", "distance", F.explode(F.sequence(F.lit(0), F.col("salts") - 1)).alias("salt")
-        )
-        steps = frontier.join(self.edges, (F.col("vertex") == F.col("src")) & (frontier["salt"] == self.edges["salt"])).select(
-            "source", F.col("dst").alias("vertex"), F.try_add("distance", "weight").cast(self.number).alias("distance"), F.col("src").alias("parent")
+            "pack", "vertex", *self.columns, F.explode(F.sequence(F.lit(0), F.col("salts") - 1)).alias("salt")
         )
-        steps = steps.where("distance is not null" if below is None else F.col("distance") < below).selectExpr("*", self._bucket())
+        followed = frontier.join(self.edges, (F.col("vertex") == F.col("src")) & (frontier["salt"] == self.edges["salt"]))
+        totals = {name: F.try_add(self.distance(name), F.col("weight")).cast(self.number) for name in self.columns}
+        if below is not None:
+            totals = {name: F.when(total < below, total) for name, total in totals.items()}
+        any_reached = F.coalesce(*self.columns).isNotNull()
+        steps = followed.select("pack", F.col("dst").alias("vertex"), *[self._reached(total, F.col("src")).alias(name) for name, total in totals.items()])
         # Stored, so that the planner can look up what was reached before without a shuffle when these are few.
-        candidates = self._read(self._write(_nearest(steps)))
+        candidates = self._read(self._write(self._nearest(steps.where(any_reached).select("*", self._bucket()))))
         buckets = [row[0] for row in candidates.select("bucket").distinct().collect()]
-        before = self.known(candidates, buckets).select(F.col("source").alias("_s"), F.col("vertex").alias("_v"), F.col("distance").alias("_d"))
-        as_near = (F.col("source") == F.col("_s")) & (F.col("vertex") == F.col("_v")) & (F.col("_d") <= F.col("distance"))
-        self._keep(candidates.join(before, as_near, "left_anti"))
+        before = self.known(candidates, buckets).select("pack", "vertex", *[self.distance(name).alias(f"_{name}") for name in self.columns])
+        nearer = [
+            F.when(F.col(f"_{name}").isNull() | (self.distance(name) < F.col(f"_{name}")), F.col(name)).alias(name) for name in self.columns
+        ]
+        self._keep(candidates.join(before, ["pack", "vertex"], "left").select("pack", "vertex", *nearer, "bucket").where(any_reached))
         return buckets
 
     def narrow(self, below: int) -> None:
-        """Follow only the vertices of the frontier that are nearer than ``below``."""
-        self.frontier = self.frontier.where(F.col("distance") < below)
+        """Follow only the vertices of the frontier that are nearer to the only start than ``below``."""
+        self.frontier = self.frontier.where(self.distance("d0") < below)
+
+    def by_source(self, rows: DataFrame) -> DataFrame:
+        """Stored rows as ``(source, vertex, distance, parent)``, one for each start that reaches the vertex."""
+        parent = (lambda name: F.col(name)["parent"]) if self.parents else (lambda _: F.lit(None).cast("string"))
+        each = F.array(*[F.struct(self.distance(name).alias("distance"), parent(name).alias("parent")) for name in self.columns])
+        source = F.get(F.array(*[F.lit(s) for s in self.starts]), F.col("pack") * len(self.columns) + F.col("slot"))
+        return rows.select("pack", "vertex", F.posexplode(each).alias("slot", "at")).where("at.distance IS NOT NULL").select(
+            source.alias("source"), "vertex", "at.distance", "at.parent"
+        )
 
     def distances(self) -> DataFrame:
         """``(source, vertex, distance, parent)``: the least distance found for every vertex reached."""
-        found = _nearest(self._read(*[path for _, path in self.runs])).where(F.col("distance") <= _GREATEST)
+        found = self.by_source(self._nearest(self._read(*[path for _, path in self.runs]))).where(F.col("distance") <= _GREATEST)
         too_low = F.raise_error(F.lit("a distance is below the 64-bit range")).cast("bigint")
         return found.select(
             "source", "vertex", F.when(F.col("distance") < _LEAST, too_low).otherwise(F.col("distance").cast("bigint")).alias("distance"), "parent"
@@ -179,10 +209,12 @@ def frontier_distances(
     edges: DataFrame,
     sources: list[str],
     rounds: int | None = None,
+    parents: bool = True,
 ) -> DataFrame:
     """Least path weights from each source: ``(source, vertex, distance, parent, active)``.
 
-    ``parent`` is the vertex before ``vertex`` on a path of that weight. With
+    ``parent`` is the vertex before ``vertex`` on a path of that weight; without
+    ``parents`` it may be null, and the search moves and sorts less. With
     ``rounds`` set, exactly that many relaxation rounds run, so ``distance`` is
     the least weight over walks of at most ``rounds`` edges and ``active`` marks
     vertices improved in the last round. Otherwise rounds run until nothing
@@ -192,7 +224,7 @@ def frontier_distances(
     """
     weighted, negative = _weighted(edges)
     # A path may leave the 64-bit range and come back only by negative weights.
-    search = _Search(weighted, sorted(set(sources)), "decimal(38,0)" if negative else "bigint")
+    search = _Search(weighted, sorted(set(sources)), "decimal(38,0)" if negative else "bigint", parents or negative)
     try:
         step = 0
         while step != rounds and search.advance():
@@ -202,13 +234,15 @@ def frontier_distances(
     finally:
         search.close()
         weighted.unpersist()
-    last = search.frontier.select("source", "vertex", F.lit(True).alias("_last"))
+    if rounds is None:  # the last round improved nothing
+        return search.distances().withColumn("active", F.lit(False))
+    last = search.by_source(search.frontier).select("source", "vertex", F.lit(True).alias("_last"))
     return search.distances().join(last, ["source", "vertex"], "left").select(
         "source", "vertex", "distance", "parent", F.coalesce("_last", F.lit(False)).alias("active")
     )
 
 
-def _searches_that_meet(weighted: DataFrame, source: str, target: str) -> tuple[int | None, str | None, _Search, _Search]:
+def _searches_that_meet(weighted: DataFrame, source: str, target: str, parents: bool = True) -> tuple[int | None, str | None, _Search, _Search]:
     """``(distance, middle, from source, to target)``: two searches that found a least path through ``middle``.
 
     Weights must not be negative. The search with fewer vertices to follow goes
@@ -218,7 +252,7 @@ def _searches_that_meet(weighted: DataFrame, source: str, target: str) -> tuple[
     the rest of any better path is settled there. Both end when their radii add
     up to the best path.
     """
-    ends = _Search(weighted, [source], "bigint"), _Search(reverse_edges(weighted), [target], "bigint")
+    ends = _Search(weighted, [source], "bigint", parents), _Search(reverse_edges(weighted), [target], "bigint", parents)
     best, middle = (0, source) if source == target else (None, None)
     follow, settled = [1, 1], [0, 0]
     try:
@@ -228,8 +262,8 @@ def _searches_that_meet(weighted: DataFrame, source: str, target: str) -> tuple[
             if best is not None:
                 near.narrow(best - settled[1 - n])
             buckets = near.advance(best)
-            reached = near.frontier.select(F.lit([target, source][n]).alias("source"), "vertex", F.col("distance").alias("_d"))
-            there = reached.join(far.known(reached, buckets), ["source", "vertex"], "left").withColumn("total", F.try_add("_d", "distance"))
+            reached = near.frontier.select("pack", "vertex", near.distance("d0").alias("_d"))
+            there = reached.join(far.known(reached, buckets), ["pack", "vertex"], "left").withColumn("total", F.try_add(F.col("_d"), far.distance("d0")))
             met = F.min(F.when(F.col("total").isNotNull(), F.struct("total", "vertex")))
             follow[n], settled[n], found = there.agg(F.count("*"), F.min("_d"), met).first()
             if found and (best is None or found["total"] < best):
@@ -249,10 +283,10 @@ def least_distance(spark: SparkSession, edges: DataFrame, source: str, target: s
     weighted, negative = _weighted(edges)
     try:
         if negative:
-            reached = frontier_distances(spark, weighted, [source]).where(F.col("vertex") == F.lit(target)).first()
+            reached = frontier_distances(spark, weighted, [source], parents=False).where(F.col("vertex") == F.lit(target)).first()
             distance = reached and reached["distance"]
         else:
-            distance, *_ = _searches_that_meet(weighted, source, target)
+            distance, *_ = _searches_that_meet(weighted, source, target, parents=False)
     finally:
         weighted.unpersist()
     return spark.createDataFrame([(source, target, distance)], "source string, target string, distance bigint")

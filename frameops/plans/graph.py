@@ -143,7 +143,7 @@ def shortest_distances(
 ) -> DataFrame:
     """Least path weight from ``source`` to every named vertex: ``(vertex, distance)``, null if unreachable."""
     rows = _adjacency_rows(spark, tables_dir).rows
-    dist = D.frontier_distances(spark, D.least_weight_edges(rows), [source])
+    dist = D.frontier_distances(spark, D.least_weight_edges(rows), [source], parents=False)
     vertices = D.named_vertices(rows).unionByName(
         spark.createDataFrame([(source,)], "vertex string")
     ).distinct()
@@ -155,14 +155,14 @@ def multi_source_distances(
 ) -> DataFrame:
     """Least path weights from several sources: ``(source, vertex, distance)``, reachable only."""
     rows = _adjacency_rows(spark, tables_dir).rows
-    dist = D.frontier_distances(spark, D.least_weight_edges(rows), list(sources))
+    dist = D.frontier_distances(spark, D.least_weight_edges(rows), list(sources), parents=False)
     return dist.select("source", "vertex", "distance")
 
 
 def hop_distances(spark: SparkSession, tables_dir: str, source: str = DEFAULT_SOURCE) -> DataFrame:
     """Fewest edges from ``source``: ``(vertex, hops)`` for reachable vertices."""
     rows = _adjacency_rows(spark, tables_dir).rows
-    dist = D.frontier_distances(spark, D.unit_edges(D.least_weight_edges(rows)), [source])
+    dist = D.frontier_distances(spark, D.unit_edges(D.least_weight_edges(rows)), [source], parents=False)
     return dist.select("vertex", F.col("distance").alias("hops"))
 
 
@@ -171,7 +171,7 @@ def distances_to_target(
 ) -> DataFrame:
     """Least path weight from every vertex to ``target``: ``(vertex, distance)``, reaching ones only."""
     rows = _adjacency_rows(spark, tables_dir).rows
-    dist = D.frontier_distances(spark, D.reverse_edges(D.least_weight_edges(rows)), [target])
+    dist = D.frontier_distances(spark, D.reverse_edges(D.least_weight_edges(rows)), [target], parents=False)
     return dist.select("vertex", "distance")
 
 
@@ -185,7 +185,7 @@ def relax_frontier(
     if rounds < 1:
         raise ValueError("rounds must be at least 1")
     rows = _adjacency_rows(spark, tables_dir).rows
-    dist = D.frontier_distances(spark, D.least_weight_edges(rows), [source], rounds=rounds)
+    dist = D.frontier_distances(spark, D.least_weight_edges(rows), [source], rounds=rounds, parents=False)
     return dist.select("vertex", "distance", "active")
 
 

@@ -29,6 +29,29 @@ def test_rounds_of_one_vertex_do_not_read_all_distances(spark, event_log):
     assert found.count() == leaves + links + 1
 
 
+def test_several_sources_follow_each_edge_together(spark, event_log):
+    leaves, starts = 60_000, [f"start{i}" for i in range(8)]
+    ways = spark.range(len(starts)).selectExpr("concat('start', id) as src", "'hub' as dst", "id as weight")
+    edges = ways.union(spark.range(leaves).selectExpr("'hub' as src", "concat('leaf', id) as dst", "1L as weight"))
+    (log,) = event_log.iterdir()
+    read = []
+    for sources in (starts[:1], starts):
+        begin = log.stat().st_size
+        found = D.frontier_distances(spark, edges, sources, parents=False)
+        read.append(rows_read(log, begin))
+        assert found.where("vertex = 'leaf7' AND distance = substr(source, 6) + 1").count() == len(sources)
+        assert found.count() == len(sources) * (leaves + 2)
+    assert read[1] < 1.5 * read[0]
+
+
+def test_more_sources_than_share_a_row(spark):
+    n = D.STARTS_PER_ROW + 2
+    ways = [(f"v{i}", "middle", i + 1) for i in range(n)] + [("middle", "end", 1)]
+    found = D.frontier_distances(spark, spark.createDataFrame(ways, EDGES), [f"v{i}" for i in range(n)]).collect()
+    want = [(f"v{i}", *at) for i in range(n) for at in ((f"v{i}", 0, None), ("middle", i + 1, f"v{i}"), ("end", i + 2, "middle"))]
+    assert sorted((r.source, r.vertex, r.distance, r.parent or "") for r in found) == sorted((*w[:3], w[3] or "") for w in want)
+
+
 def test_a_target_is_found_without_reaching_most_vertices(spark):
     side = 14
     at = lambda x, y: f"{x},{y}"
