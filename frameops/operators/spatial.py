nearest_neighbors: take every bound in one pass along a curve

Symptom: nearest_neighbors read every place again for each cell width, once to bound the distance and once to search, and first five more times to choose a width.
Evidence: over ten times sf0.1 the event log shows 131 stages and 49.6 million rows read for 1.1 million points, with 572 MB shuffled.
Fix: a place's neighbours along a Z-order curve bound its distance in one pass; each point is then searched once, in cells as wide as its bound, and points are stored by cell width so that each search reads only its own.
Effect: at 1 GB of input CPU 2010 -> 1339 s, shuffle 6.73 -> 3.05 GB, spill 0.00 -> 0.00 GB, read 6.96 -> 2.64 GB, longest task 14 -> 15 s, peak JVM execution memory of a task 369 -> 344 MB; at 6 GB of input CPU 7187 -> 3932 s, shuffle 40.24 -> 19.26 GB, spill 0.00 -> 0.00 GB, read 40.61 -> 16.41 GB, longest task 22 -> 23 s, peak JVM execution memory of a task 705 -> 713 MB; with hot keys, at 1 GB of input CPU 1685 -> 1275 s, shuffle 6.73 -> 3.05 GB, spill 0.00 -> 0.00 GB, read 6.96 -> 2.64 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 369 -> 344 MB.

@@ -19,9 +19,10 @@ Scaling notes:
   that radius, so only near pairs are ever formed. Coincident points are
   handled by grouping on ``(x, y)`` first, which keeps a location shared by
   many points from turning into a quadratic cell.
-* The k closest pairs and each point's nearest neighbour take the side of their
-  cells from how many pairs the cells hold, so that the pairs formed grow with
-  the number of points, however unevenly these lie.
+* The k closest pairs take the side of their cells from how many pairs the cells
+  hold, and each point's nearest neighbour from a place near the point along a
+  Z-order curve, so that the pairs formed grow with the number of points, however
+  unevenly these lie.
 * Global ranks (equal-count stripes) come from range partitioning plus
   per-partition offsets; no window ever spans the whole table.
 """
@@ -36,7 +37,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from frameops.functions.columns import euclidean, floor_div, morton_key, squared_distance
-from frameops.session import default_parallelism, stored
+from frameops.session import default_parallelism, stored, stored_by
 
 PAIR_COLUMNS = ["id_a", "x_a", "y_a", "id_b", "x_b", "y_b", "d2", "distance"]
 
@@ -326,6 +327,10 @@ def _closest_pair_overall(spark: SparkSession, pts: DataFrame) -> DataFrame:
 PAIR_ORDER = ["d2", "x_a", "y_a", "x_b", "y_b", "id_a", "id_b"]
 # Points of one cell of this level may be too far apart for a squared distance of 64 bits.
 TOP_LEVEL = 32
+# Nearest points are searched at every third level: each level in use reads all places once, and wider steps compare more pairs.
+LEVEL_STEP = 3
+# Places on each side along the curve that a point takes its bound from.
+CURVE_NEIGHBOURS = 3
 
 
 def _crowded_level(points: DataFrame, pairs: int) -> int:
@@ -405,13 +410,31 @@ def _others_of_cells(cells: DataFrame, places: DataFrame, level: int) -> DataFra
     return cells.join(near, in_cell).withColumn("d2", d2)
 
 
-def _bounds_within_cells(points: DataFrame, places: DataFrame, level: int) -> DataFrame:
-    """``(id, x, y, bound)``: the least squared distance of each point to another place of its cell, or null."""
-    cells = points.select("id", "x", "y", F.shiftright("x", level).alias("cx"), F.shiftright("y", level).alias("cy"))
-    # A point meets itself too, so that it stays in the table when it meets no other.
-    # Grouped by the cell as well, the pairs stay where the join made them.
-    met = _others_of_cells(cells, places, level).groupBy("cx", "cy", "id", "x", "y")
-    return met.agg(F.min(F.when(F.col("d2") > 0, F.col("d2"))).alias("bound")).drop("cx", "cy")
+def _bounds_along_curve(places: DataFrame) -> DataFrame:
+    """``places`` with a ``bound``: the least squared distance to the places just before and after along a Z-order curve.
+
+    The smallest cell that a place shares with another holds the one before or the one
+    after, so few places of any cell have a bound as wide as the cell. Only the ends of
+    a partition miss those on one side.
+    """
+    parts = default_parallelism(places.sparkSession)
+    # The curve takes 31 bits of x and y at a time. The last two bits only order the places within cells of 4 x 4.
+    high = [F.shiftright(axis, 33) + (1 << 30) for axis in "xy"]
+    low = [F.shiftright(axis, 2).bitwiseAND(F.lit((1 << 31) - 1)) for axis in "xy"]
+    curve = [morton_key(*high), morton_key(*low), F.col("x"), F.col("y")]
+    ranges = places.repartitionByRange(parts, *curve).withColumn("part", F.spark_partition_id()).repartitionById(parts, "part")
+    along = Window.partitionBy("part").orderBy(*curve)
+    beside = [
+        squared_distance(F.col("x"), F.col("y"), at("x", n).over(along), at("y", n).over(along))
+        for at in (F.lag, F.lead) for n in range(1, CURVE_NEIGHBOURS + 1)
+    ]
+    return ranges.withColumn("bound", F.coalesce(F.least(*beside), F.lit(LARGEST_D2))).drop("part")
+
+
+def _level_of_bound() -> Column:
+    """The least level in use whose cells are at least as wide as the distance whose square is ``bound``."""
+    bits = F.length(F.bin(F.col("bound") - 1))
+    return F.least(LEVEL_STEP * F.ceil(bits / (2 * LEVEL_STEP)), F.lit(TOP_LEVEL)).cast("int")
 
 
 def _reached_cells(points: DataFrame, level: int) -> DataFrame:
@@ -449,14 +472,13 @@ def nearest_neighbors(spark: SparkSession, points: DataFrame) -> DataFrame:
     Ties go to the neighbour first in ``(x, y, id)`` order. A point has no row
     if no squared distance to another fits into 64 bits.
 
-    A point first takes a bound from the others in its own cell, and then looks only
-    into those cells around it that the bound reaches. Points with none within a
-    cell's side try again in cells four times as wide; they are few in any cell, as
-    none has another point of its cell near it.
+    A point first takes a bound from places near it along a curve, and then looks only
+    into those cells around it that the bound reaches, which are as wide as the bound
+    asks for. Cells may hold very many places, but few points look into any of them.
     """
     pts = stored(points.select("id", "x", "y"), "points")
     places = stored(pts.groupBy("x", "y").agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("n")), "locations")
-    shared = places.where("n > 1").select("x", "y", F.col("id").alias("id1"))
+    shared = stored(places.where("n > 1").select("x", "y", F.col("id").alias("id1")), "shared-locations")
     at_shared = stored(pts.join(shared, ["x", "y"]), "coincident-points")
     second = stored(at_shared.where("id > id1").groupBy("x", "y").agg(F.min("id").alias("id2")), "second-points")
     near_id = F.when(F.col("id") == F.col("id1"), F.col("id2")).otherwise(F.col("id1"))
@@ -465,20 +487,13 @@ def nearest_neighbors(spark: SparkSession, points: DataFrame) -> DataFrame:
         F.lit(0).cast("bigint").alias("d2"),
     )
 
-    waiting = places.where("n = 1").select("id", "x", "y")
-    level = max(1, _crowded_level(places, 4 * places.count() + 1) - 1)
-    while level < TOP_LEVEL and not waiting.isEmpty():
-        bounds = stored(_bounds_within_cells(waiting, places, level), "neighbour-bounds")
-        bounded = F.coalesce(F.col("bound") <= 1 << 2 * level, F.lit(False))
-        found = found.unionByName(_nearest_within_bounds(bounds.where(bounded), places, level))
-        waiting = bounds.where(~bounded).select("id", "x", "y")
-        level = min(level + 2, TOP_LEVEL)
-    # Cells of the top level are so wide that those around a point hold all that can count.
-    rest = waiting.withColumn("bound", F.lit(LARGEST_D2))
-    found = found.unionByName(_nearest_within_bounds(rest, places, TOP_LEVEL))
+    alone = _bounds_along_curve(places).where("n = 1").select("id", "x", "y", "bound", _level_of_bound().alias("level"))
+    for level, bounded in stored_by(alone, "level", "neighbour-bounds").items():
+        found = found.unionByName(_nearest_within_bounds(bounded, places, level))
     return found.withColumn("distance", F.sqrt(F.col("d2").cast("double")))
 
 
+
 # ---------------------------------------------------------------- cell spreading
 
 

@@ -51,6 +51,19 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def stored_by(df: DataFrame, column: str, name: str) -> dict[int, DataFrame]:
+    """``df`` written once and read back as one table per value of ``column``, an integer of few values.
+
+    Reading a table reads no rows of the others, and joins to it are planned by its own size.
+    """
+    spark = df.sparkSession
+    path = run_folder(spark, name)
+    df.write.partitionBy(column).parquet(path)
+    values = spark.read.schema(df.schema).parquet(path).select(column).distinct().collect()
+    rest = df.drop(column).schema
+    return {value: spark.read.schema(rest).parquet(os.path.join(path, f"{column}={value}")) for (value,) in values}
+
+
 def default_parallelism(spark: SparkSession) -> int:
     """Number of partitions to aim for when a job sizes its own range partitioning."""
     configured = spark.conf.get("spark.sql.shuffle.partitions", "200")

@@ -219,6 +219,33 @@ def test_a_point_looks_for_neighbours_only_in_cells_that_its_bound_reaches(spark
     }
 
 
+def test_nearest_neighbors_run_as_many_queries_however_many_scales_the_points_have(spark, event_log):
+    (log,) = event_log.iterdir()
+
+    def queries_run(xs):
+        before = log.stat().st_size
+        points = spark.createDataFrame([(n, x, 0) for n, x in enumerate(xs)], "id long, x long, y long")
+        near = {row.id: row.near_id for row in S.nearest_neighbors(spark, points).collect()}
+        assert near == {n: max(n - 1, 0) or int(n == 0) for n in range(len(xs))}
+        with log.open() as events:
+            events.seek(before)
+            return sum("SparkListenerSQLExecutionStart" in line for line in events)
+
+    assert queries_run([4**n for n in range(16)]) == queries_run([n * n for n in range(16)])
+
+
+def test_nearest_neighbors_of_odd_rows(spark):
+    rows = [
+        (1, None, 5), (2, 5, None), (3, None, None), (None, 0, 0), (4, 3, 4), (5, 100, 100), (5, 100, 101),
+        (6, 7, 7), (6, 7, 7), (7, -9, 0), (8, -9, 0), (9, -9, 0), (10, 2**63 - 1, 0),
+    ]
+    found = S.nearest_neighbors(spark, spark.createDataFrame(rows, "id long, x long, y long")).collect()
+    assert sorted(((r.id, r.x, r.y, r.near_id, r.d2) for r in found), key=str) == sorted([
+        (None, 0, 0, 4, 25), (4, 3, 4, None, 25), (5, 100, 100, 5, 1), (5, 100, 101, 5, 1),
+        (7, -9, 0, 8, 0), (8, -9, 0, 7, 0), (9, -9, 0, 7, 0),
+    ], key=str)
+
+
 # ---------------------------------------------------------------- routes
 
 
