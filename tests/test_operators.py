@@ -255,6 +255,22 @@ def route_inputs(spark, rows):
     return parse_route_lines(raw), locs
 
 
+def test_blocks_of_routes_follow_from_their_stops(spark, monkeypatch):
+    monkeypatch.setattr(R, "BLOCK_STOPS", 4)
+    lines = spark.createDataFrame([(1, 0, "A B C A B C A"), (2, 0, "C"), (3, 0, None), (4, 0, "")], "route_id long, batch int, line string")
+    assert R.block_count(parse_route_lines(lines)) == 2
+    assert R.block_count(lines) == 3  # a blank line may have a stop
+    assert R.block_count(lines.limit(0)) == 1
+
+
+def test_stops_are_not_sorted_by_place(spark):
+    routes, locs = route_inputs(spark, [(1, 0, "B A C"), (2, 1, "A X A")])
+    legs = R.route_legs(routes, locs)
+    assert {(r.route_id, r.seq): r.leg for r in legs.collect()} == {(1, 1): 10.0, (1, 2): 5.0, (1, 3): 5.0, (2, 1): 5.0, (2, 2): None, (2, 3): None}
+    plan = legs._jdf.queryExecution().executedPlan().toString()
+    assert "ShuffledHashJoin [block" in plan and "SortMergeJoin [block" not in plan
+
+
 def test_route_lengths_and_ranking(spark):
     routes, locs = route_inputs(spark, [(1, 0, "B A C"), (2, 1, "A B C"), (3, 2, "A C B"), (4, 3, "C A B")])
     scored = R.score_routes(routes, locs)
