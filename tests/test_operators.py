@@ -271,6 +271,16 @@ def test_stops_are_not_sorted_by_place(spark):
     assert "ShuffledHashJoin [block" in plan and "SortMergeJoin [block" not in plan
 
 
+def test_routes_scored_without_lengths_hear_only_of_unknown_places(spark):
+    rows = [(1, 0, ["B", "A"]), (2, 1, ["A", "X", "A", "X"]), (3, 2, []), (4, 3, [None, "A"]), (5, None, None), (None, 4, ["Y"]), (6, 5, ["N"])]
+    routes = spark.createDataFrame(rows, "route_id long, batch int, stops array<string>")
+    locs = spark.createDataFrame([("A", 3, 4), ("B", 6, 8), ("N", None, None), (None, 1, 1)], "loc_id string, x long, y long")
+    scored = R.score_routes(routes, locs, lengths=False)
+    assert sorted(scored.collect(), key=str) == sorted(R.score_routes(routes, locs).drop("length").collect(), key=str)
+    assert {r.route_id: r.unknown for r in scored.collect()} == {1: 0, 2: 2, 3: 0, 4: 1, 5: 0, None: 1, 6: 1}
+    assert "LeftAnti" in scored._jdf.queryExecution().executedPlan().toString()
+
+
 def test_route_lengths_and_ranking(spark):
     routes, locs = route_inputs(spark, [(1, 0, "B A C"), (2, 1, "A B C"), (3, 2, "A C B"), (4, 3, "C A B")])
     scored = R.score_routes(routes, locs)
